@@ -1,0 +1,41 @@
+"""Standard MurmurHash3 (x86, 32-bit) of UTF-8 text, as used for hashed term features.
+
+Spark ML's ``HashingTF`` buckets terms with this hash (seed 42); the SQL ``hash``
+function uses a variant that treats the trailing bytes differently, so it cannot be
+used to reproduce those buckets.
+"""
+
+from __future__ import annotations
+
+_C1, _C2, _MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3 x86_32 of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    blocks = n // 4
+    for i in range(blocks):
+        k = int.from_bytes(data[4 * i: 4 * i + 4], "little")
+        k = (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
+        h = (_rotl(h ^ k, 13) * 5 + 0xE6546B64) & _MASK
+    tail = data[4 * blocks:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        h ^= (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def bucket_of(term: str, num_buckets: int, seed: int = 42) -> int:
+    """Non-negative ``murmur3(term) mod num_buckets``."""
+    return murmur3_32(term.encode("utf-8"), seed) % num_buckets
