@@ -175,3 +175,81 @@ def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
     notices = P.notices_table(feed_lines).filter(F.col("kind") == "delete")
     return P.apply_deletions(P.posts_table(feed_lines), notices).select(
         "id", "author_id", "created_at")
+
+
+# ------------------------------------------------------------------ keyword reports
+
+def _matched(spark, folder):
+    from ..operators import reports
+
+    p = posts(spark, folder)
+    return reports.matched_posts(filters.keyword_matches(p, _rules(spark, folder)), p)
+
+
+def daily_keyword_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, authors and reposts per day and tracked phrase."""
+    from ..operators import reports
+
+    return reports.daily_keyword_volume(_matched(spark, folder))
+
+
+def keyword_language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Language shares among posts about each tracked phrase."""
+    from ..operators import reports
+
+    return reports.keyword_language_mix(_matched(spark, folder))
+
+
+def source_app_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and authors per posting application."""
+    from ..operators import reports
+
+    return reports.source_app_share(posts(spark, folder))
+
+
+def top_authors_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most active authors per tracked phrase."""
+    from ..operators import reports
+
+    fp = full_posts(spark, folder)
+    p = fp.select(*P.POST_COLUMNS)
+    mp = reports.matched_posts(filters.keyword_matches(p, _rules(spark, folder)), p)
+    return reports.top_authors_per_keyword(mp, P.users_table(fp), 10)
+
+
+def _post_sentiment(spark, folder, p):
+    from ..operators import models as M
+    from . import model_jobs as MJ
+    from . import text_jobs as TJ
+
+    model = M.presence_nb_model(MJ.presence(spark, folder))
+    feats = MJ.score_features(p.select("id", "text"), TJ.english_stop_words(spark, folder),
+                              text_col="text")
+    return M.score_models(feats, [model], key="id").select(
+        "id", F.col("presence_nb").alias("prediction"))
+
+
+def keyword_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive and negative English posts per tracked phrase (presence naive Bayes)."""
+    from ..operators import reports
+
+    english = posts(spark, folder).filter(F.col("lang") == "en")
+    matches = filters.keyword_matches(english, _rules(spark, folder))
+    labelled = matches.join(_post_sentiment(spark, folder, english), "id")
+    return reports.sentiment_counts(labelled, ["phrase"]).select("phrase", "sentiment", "posts")
+
+
+def sentiment_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive and negative tracked English posts per country of their place."""
+    from ..operators import reports
+
+    fp = full_posts(spark, folder)
+    rules = _rules(spark, folder)
+    tracked = (fp.filter((F.col("lang") == "en") & F.col("place_id").isNotNull())
+               .filter(F.size(filters.matched_phrases(F.col("text"), rules)) > 0)
+               .select(*P.POST_COLUMNS))
+    places = P.places_table(fp).select("place_id", "country_code")
+    labelled = (tracked.join(places, "place_id")
+                .join(_post_sentiment(spark, folder, tracked), "id"))
+    return reports.sentiment_counts(labelled, ["country_code"]).select(
+        "country_code", "sentiment", "posts")

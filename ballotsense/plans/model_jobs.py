@@ -372,3 +372,23 @@ def held_out_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The tuned hashed model's predictions on held-out rows, label 0.0 first."""
     _, pred, _ = _train_hashed(spark, folder)
     return pred.select("line_id", "text", "label", "prediction").orderBy("label", "line_id")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statement computing the same rows as vote_verdicts (see text_jobs for the
+# labelled-row parsing it builds on).
+
+VOTE_VERDICTS_SQL = "WITH docs AS (" + TJ.LABELLED_ROWS_SQL + r"""),
+votes AS (
+    SELECT line_id,
+           (SELECT count(*) FROM range(1, 6) k(k)
+            WHERE substr(md5(CAST(k AS VARCHAR) || ':' || CAST(line_id AS VARCHAR)), 1, 1)
+                  IN ('0', '1', '2', '3', '4', '5', '6', '7')) AS pos_votes
+    FROM docs
+)
+SELECT line_id, CAST(pos_votes AS INTEGER) AS pos_votes,
+       CASE WHEN pos_votes * 2 > 5 THEN 'pos' ELSE 'neg' END AS sentiment,
+       CASE WHEN pos_votes * 2 > 5 THEN pos_votes / 5.0 ELSE (5 - pos_votes) / 5.0 END
+       AS confidence
+FROM votes
+"""

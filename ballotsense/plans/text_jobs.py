@@ -165,3 +165,87 @@ def split_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_rows(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.class_corpus_rows(read_table(spark, folder, "rated_texts"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables (registered as views under their names) that
+# compute the same rows as the jobs above; the test suite compares the two.
+
+_VALID_LABELLED_LINES_SQL = r"""
+WITH parts AS (
+    SELECT line_id, shard, value, string_split(value, chr(9)) AS f
+    FROM labelled_lines
+), classified AS (
+    SELECT *, regexp_replace(f[3], '^\s+|\s+$', '', 'g') AS label_text,
+           CASE WHEN len(f) <> 3 THEN 'fields'
+                WHEN NOT regexp_matches(regexp_replace(f[3], '^\s+|\s+$', '', 'g'),
+                                        '^[+-]?[0-9]+(\.[0-9]*)?$') THEN 'label'
+                ELSE 'ok' END AS reason
+    FROM parts
+)"""
+
+SHARD_VALIDATION_REPORT_SQL = _VALID_LABELLED_LINES_SQL + r"""
+SELECT shard, reason, count(*) AS lines FROM classified GROUP BY shard, reason
+"""
+
+LABELLED_ROWS_SQL = _VALID_LABELLED_LINES_SQL + r"""
+SELECT line_id, shard, f[1] AS text, f[2] AS id, CAST(label_text AS DOUBLE) AS label
+FROM classified WHERE reason = 'ok'
+"""
+
+DEDUP_CORPUS_SQL = "WITH docs AS (" + LABELLED_ROWS_SQL + r"""),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY text, label ORDER BY id, line_id) AS rn,
+           count(*) OVER (PARTITION BY text, label) AS copies
+    FROM docs
+)
+SELECT text, label, id, line_id, copies FROM ranked WHERE rn = 1
+"""
+
+CONFLICTING_LABELS_SQL = "WITH docs AS (" + LABELLED_ROWS_SQL + r""")
+SELECT text, list_sort(list(DISTINCT label)) AS labels, count(*) AS lines,
+       count(DISTINCT shard) AS shards
+FROM docs GROUP BY text HAVING count(DISTINCT label) >= 2
+"""
+
+CLASS_CORPUS_SQL = r"""
+SELECT line_id, text, CASE WHEN polarity = 'pos' THEN 1.0 ELSE 0.0 END AS label
+FROM (SELECT line_id, polarity, regexp_replace(value, '\r$', '') AS text FROM polarity_lines)
+WHERE polarity IN ('pos', 'neg') AND NOT regexp_matches(text, '^\s*$')
+"""
+
+COLLAPSED_LINES_SQL = r"""
+SELECT line_id,
+       array_to_string(list_filter(string_split(value, ''),
+                                   lambda c, i: i = 1 OR c <> string_split(value, '')[i - 1]), '')
+       AS collapsed
+FROM polarity_lines
+"""
+
+NOISE_FREE_TEXT_SQL = "WITH docs AS (" + LABELLED_ROWS_SQL + r""")
+SELECT line_id,
+       array_to_string(list_filter(regexp_split_to_array(trim(regexp_replace(regexp_replace(
+           regexp_replace(regexp_replace(lower(text), 'https?://\S*', '', 'g'),
+                          '@[a-z0-9_]+', '', 'g'),
+           '\P{L}', ' ', 'g'), '\s+', ' ', 'g')), ' '), lambda w: length(w) > 1), ' ')
+       AS feat_text
+FROM docs
+"""
+
+LANGUAGE_GUESS_SQL = "WITH docs AS (" + LABELLED_ROWS_SQL + r"""),
+words AS (SELECT DISTINCT lower(word) AS word, lang FROM stop_words),
+tokens AS (
+    SELECT line_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS token FROM docs
+),
+hits AS (
+    SELECT t.line_id, w.lang, count(*) AS hits
+    FROM tokens t JOIN words w ON t.token = w.word GROUP BY t.line_id, w.lang
+),
+best AS (
+    SELECT line_id, lang, hits,
+           row_number() OVER (PARTITION BY line_id ORDER BY hits DESC, lang DESC) AS rn
+    FROM hits
+)
+SELECT d.line_id, coalesce(b.lang, 'und') AS lang, CAST(coalesce(b.hits, 0) AS INTEGER) AS hits
+FROM docs d LEFT JOIN best b ON d.line_id = b.line_id AND b.rn = 1
+"""
