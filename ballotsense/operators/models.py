@@ -229,10 +229,12 @@ def fit_logistic(vec: Vectorised, max_iter: int = 1000, tol: float = 1e-8) -> Li
     from pyspark.ml.classification import LogisticRegression
 
     n = vec.data.count()
+    data = sized_for_passes(vec.data, n).cache()
     lr = LogisticRegression(featuresCol="vec", labelCol="label", regParam=1.0 / n,
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter, tol=tol, family="binomial")
-    m = lr.fit(vec.data)
+    m = lr.fit(data)
+    data.unpersist()
     return _coef_model(vec.data.sparkSession, "logistic", vec.vocabulary,
                        m.coefficients.toArray(), m.intercept, {"reg": 1.0 / n})
 
@@ -402,12 +404,23 @@ def vocabulary_of(docs: DataFrame) -> list[str]:
             .orderBy("term").collect()]
 
 
+ROWS_PER_PASS_PARTITION = 50_000
+
+
+def sized_for_passes(docs: DataFrame, n: int) -> DataFrame:
+    """Repartition an input that many passes will scan: one partition per
+    ``ROWS_PER_PASS_PARTITION`` documents, so per-task overhead does not dominate small
+    inputs and large inputs still spread over the cluster."""
+    return docs.repartition(max(1, -(-n // ROWS_PER_PASS_PARTITION)))
+
+
 def _indexed(docs: DataFrame):
     spark = docs.sparkSession
     vocab = vocabulary_of(docs)
     vocab_bc = spark.sparkContext.broadcast(pd.Index(vocab))
-    data = index_documents(docs, vocab_bc).cache()
-    n = data.count()
+    n = docs.count()
+    data = index_documents(sized_for_passes(docs, n), vocab_bc).cache()
+    data.count()
     return spark, vocab, vocab_bc, data, n, data.rdd.getNumPartitions()
 
 
