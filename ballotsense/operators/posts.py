@@ -20,9 +20,18 @@ POST_COLUMNS = [
 
 
 def message_lines(feed_lines: DataFrame) -> DataFrame:
-    """Kept, distinct landing lines with their routed kind."""
-    kept = feed.distinct_lines(feed.keep_message_lines(feed_lines))
-    return feed.route_messages(kept)
+    """Kept landing lines with their routed kind (a narrow step: no shuffle).
+
+    A line landed twice appears twice here. Later steps de-duplicate small projections
+    (line ids with kinds, parsed posts by id, parsed notices) instead of shuffling the raw
+    text of every line.
+    """
+    return feed.route_messages(feed.keep_message_lines(feed_lines))
+
+
+def line_kinds(feed_lines: DataFrame) -> DataFrame:
+    """One row per kept landing line id with its kind."""
+    return message_lines(feed_lines).select("line_id", "kind").distinct()
 
 
 def status_rows(feed_lines: DataFrame) -> DataFrame:
@@ -141,9 +150,9 @@ def places_table(posts: DataFrame) -> DataFrame:
 
 
 def notices_table(feed_lines: DataFrame) -> DataFrame:
-    """Control messages, one row per landing line id."""
+    """Control messages, one row per landing line id (copies of a line are identical)."""
     routed = message_lines(feed_lines).filter(F.col("kind").isin(feed.NOTICE_KINDS))
-    return feed.parse_notices(routed)
+    return feed.parse_notices(routed).distinct()
 
 
 def reposts_only(posts: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def read_messages_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Kind of every kept landing line."""
-    return P.message_lines(_feed(spark, folder)).select("line_id", "kind")
+    return P.line_kinds(_feed(spark, folder))
 
 
 def posts_table(spark: SparkSession, folder: str) -> DataFrame:

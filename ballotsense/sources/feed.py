@@ -64,8 +64,12 @@ def keep_message_lines(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per landing line id; a line landed twice is a verbatim copy."""
-    return lines.dropDuplicates(["line_id"])
+    """One row per landing line id; a line landed twice is a verbatim copy.
+
+    Copies are whole-row equal, so a plain ``distinct`` on the needed columns removes
+    them with a hash aggregate (no sort of the raw text).
+    """
+    return lines.select("line_id", "received_at", "raw").distinct()
 
 
 def message_kind(raw: Column) -> Column:

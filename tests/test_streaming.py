@@ -51,7 +51,8 @@ def test_keyword_stream_equals_batch_and_restart(spark, sf001, landing_dir, tmp_
 def test_route_counts_stream_equals_batch(spark, sf001, landing_dir, tmp_path):
     got = {(r.kind, r.lines, r.last_received) for r in
            SJ.route_counts(spark, _landing(landing_dir), str(tmp_path / "rc")).collect()}
-    lines = P.message_lines(read_table(spark, sf001, "feed_lines"))
+    lines = P.message_lines(read_table(spark, sf001, "feed_lines")).select(
+        "line_id", "kind", "received_at").distinct()
     expected = {(r.kind, r.lines, r.last_received) for r in lines.groupBy("kind").agg(
         F.count("*").alias("lines"), F.max("received_at").alias("last_received")).collect()}
     assert got == expected
