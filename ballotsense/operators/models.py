@@ -352,8 +352,12 @@ def _objective(data, w, loss, n, spark, num_parts):
 
 
 def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, memory: int = 10,
-          gtol: float = 1e-9, ftol: float = 1e-13):
-    """Minimise a smooth function with L-BFGS and a backtracking Armijo line search."""
+          gtol: float = 1e-9, ftol: float = 1e-13, diag: np.ndarray | None = None):
+    """Minimise a smooth function with L-BFGS and a backtracking Armijo line search.
+
+    ``diag`` is an estimate of the Hessian's diagonal; when given it replaces the scalar
+    initial Hessian, which helps badly scaled problems (rare and common terms).
+    """
     x = x0.copy()
     f, g = fun(x)
     s_hist: list[np.ndarray] = []
@@ -367,14 +371,16 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, memory: int = 10,
             a = (s @ q) / (y @ s)
             alphas.append(a)
             q -= a * y
-        if s_hist:
+        if diag is not None:
+            q /= diag
+        elif s_hist:
             q *= (s_hist[-1] @ y_hist[-1]) / (y_hist[-1] @ y_hist[-1])
         for (s, y), a in zip(zip(s_hist, y_hist), reversed(alphas)):
             b = (y @ q) / (y @ s)
             q += s * (a - b)
         d = -q
         if g @ d >= 0:
-            d = -g
+            d = -g / diag if diag is not None else -g
             s_hist.clear()
             y_hist.clear()
         step = 1.0
@@ -398,6 +404,16 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, memory: int = 10,
     return x, f
 
 
+def _document_frequencies(data: DataFrame, v: int) -> np.ndarray:
+    """Rows containing each term, plus the row count in the last slot (model-sized)."""
+    counts = np.zeros(v + 1)
+    rows = (data.select(F.explode("idx").alias("i")).groupBy("i").count().collect())
+    for r in rows:
+        counts[r.i] = r["count"]
+    counts[v] = data.count()
+    return counts
+
+
 def vocabulary_of(docs: DataFrame) -> list[str]:
     """Sorted distinct terms of the documents (model-sized)."""
     return [r.term for r in docs.select(F.explode("features").alias("term")).distinct()
@@ -433,9 +449,11 @@ def fit_squared_hinge_svc(docs: DataFrame, max_iter: int = 1000,
     """
     spark, vocab, vocab_bc, data, n, parts = _indexed(docs)
     try:
+        # Hessian diagonal of the squared hinge if every row were active: (2 df + 1) / N.
+        diag = (2.0 * _document_frequencies(data, len(vocab)) + 1.0) / max(n, 1)
         w, _ = lbfgs(lambda x: _objective(data, x, "squared_hinge", n, spark, parts),
                      np.zeros(len(vocab) + 1), max_iter=max_iter,
-                     gtol=weight_tol / max(n, 1), ftol=0.0)
+                     gtol=weight_tol / max(n, 1), ftol=0.0, diag=diag)
     finally:
         data.unpersist()
         vocab_bc.destroy()
@@ -452,29 +470,71 @@ def svc_objective(docs: DataFrame, coef: dict[str, float], intercept: float) ->
     return f
 
 
-def fit_sgd_hinge(docs: DataFrame, alpha: float = 1e-4, iterations: int = 60,
-                  step: float = 1.0, batch_fraction: float = 0.5, seed: int = 3) -> LinearModel:
-    """Linear classifier by mini-batch stochastic (sub)gradient descent on the hinge loss
-    with L2 penalty ``alpha``; step ``step / sqrt(t)``, iterate averaging, intercept."""
+def _local_sgd_epoch(data: DataFrame, w_bc, v: int, alpha: float, t0: float,
+                     epoch: int, seed: int):
+    """One epoch of per-row SGD in every partition, starting from the broadcast model.
+
+    Rows are visited in a seeded-hash order. Each partition returns its final weights
+    and row count; the caller averages them (parallelised SGD with model averaging).
+    """
+    def part(batches):
+        w0 = w_bc.value
+        scale, vec, b = 1.0, w0[:v].copy(), w0[v]
+        pdfs = [p for p in batches if not p.empty]
+        rows = 0
+        if pdfs:
+            pdf = pd.concat(pdfs, ignore_index=True)
+            order = np.argsort(pdf["_order"].to_numpy(), kind="stable")
+            ys = pdf["y"].to_numpy()
+            idxs = pdf["idx"].to_numpy()
+            t = (epoch - 1) * len(pdf)
+            for k in order:
+                t += 1
+                eta = 1.0 / (alpha * (t0 + t))
+                idx = np.asarray(idxs[k], dtype=np.int64)
+                y = ys[k]
+                margin = scale * vec[idx].sum() + b
+                scale *= (1.0 - eta * alpha)
+                if scale < 1e-9:
+                    vec *= scale
+                    scale = 1.0
+                if y * margin < 1.0:
+                    vec[idx] += eta * y / scale
+                    b += eta * y * 0.01
+            rows = len(pdf)
+        out = np.append(vec * scale, b)
+        yield pd.DataFrame({"rows": [rows], "w": [out.tobytes()]})
+
+    ordered = data.withColumn("_order", F.xxhash64(F.lit(seed), F.lit(epoch), F.col("line_id")))
+    total = np.zeros(v + 1)
+    rows = 0
+    for r in ordered.select("y", "idx", "_order").mapInPandas(
+            part, "rows long, w binary").collect():
+        total += np.frombuffer(r.w, dtype=np.float64) * r.rows
+        rows += r.rows
+    return total / max(rows, 1)
+
+
+def fit_sgd_hinge(docs: DataFrame, alpha: float = 1e-4, epochs: int = 5,
+                  seed: int = 3) -> LinearModel:
+    """Linear classifier by stochastic gradient descent: hinge loss, L2 penalty
+    ``alpha``, intercept. Every row is one update, with step 1 / (alpha (t0 + t)); each
+    partition runs an epoch from the current model and the results are averaged."""
     spark, vocab, vocab_bc, data, n, parts = _indexed(docs)
-    w = np.zeros(len(vocab) + 1)
-    avg = np.zeros_like(w)
+    v = len(vocab)
+    w = np.zeros(v + 1)
+    # Initial step about 10 for hinge loss with typical weights of size 1 / sqrt(alpha).
+    t0 = 1.0 / (10.0 * alpha)
     try:
-        for t in range(1, iterations + 1):
+        for epoch in range(1, epochs + 1):
             w_bc = spark.sparkContext.broadcast(w)
-            _, g, rows = _partial_gradients(data, w_bc, "hinge", parts,
-                                            sample=(seed * 100003 + t, batch_fraction))
+            w = _local_sgd_epoch(data, w_bc, v, alpha, t0, epoch, seed)
             w_bc.destroy()
-            reg = alpha * w
-            reg[-1] = 0.0
-            grad = (g / rows if rows else 0.0) + reg
-            w = w - (step / math.sqrt(t)) * grad
-            avg += (w - avg) / t
     finally:
         data.unpersist()
         vocab_bc.destroy()
-    return _coef_model(spark, "sgd", vocab, avg[:-1], avg[-1],
-                       {"loss": "hinge", "alpha": alpha, "iterations": iterations})
+    return _coef_model(spark, "sgd", vocab, w[:-1], w[-1],
+                       {"loss": "hinge", "alpha": alpha, "epochs": epochs})
 
 
 # ---------------------------------------------------------------- scoring

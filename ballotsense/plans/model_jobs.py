@@ -40,7 +40,7 @@ def split_presence(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
 
 # Iteration budget of the squared-hinge solver when it only has to vote or classify;
 # the coefficient query solves to full precision.
-ENSEMBLE_SVC_ITERATIONS = 80
+ENSEMBLE_SVC_ITERATIONS = 60
 
 
 def fit_model(name: str, docs: DataFrame, precise: bool = False) -> M.LinearModel:
