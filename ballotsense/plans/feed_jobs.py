@@ -253,3 +253,25 @@ def sentiment_by_country(spark: SparkSession, folder: str) -> DataFrame:
                 .join(_post_sentiment(spark, folder, tracked), "id"))
     return reports.sentiment_counts(labelled, ["country_code"]).select(
         "country_code", "sentiment", "posts")
+
+
+def daily_keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive and negative English posts per day (of the post) and tracked phrase."""
+    from ..operators import reports
+
+    english = posts(spark, folder).filter(F.col("lang") == "en")
+    matches = filters.keyword_matches(english, _rules(spark, folder))
+    labelled = (matches.join(english.select("id", F.to_date("created_at").alias("day")), "id")
+                .join(_post_sentiment(spark, folder, english), "id"))
+    return reports.sentiment_counts(labelled, ["day", "phrase"]).select(
+        "day", "phrase", "sentiment", "posts")
+
+
+def hourly_kind_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct landed lines per landing hour and kind ('keepalive' for skipped lines)."""
+    lines = _feed(spark, folder)
+    kind = F.when(~feed.is_message_line(F.col("raw")), F.lit("keepalive")).otherwise(
+        feed.message_kind(F.col("raw")))
+    return (lines.select("line_id", F.date_trunc("hour", "received_at").alias("hour"),
+                         kind.alias("kind"))
+            .groupBy("hour", "kind").agg(F.countDistinct("line_id").alias("lines")))
