@@ -558,25 +558,65 @@ def score_models(docs: DataFrame, models: list[LinearModel], key: str = "line_id
                  terms_col: str = "features") -> DataFrame:
     """Apply several models in one pass: adds ``<name>_s0``, ``<name>_s1``, ``<name>``.
 
-    Documents are exploded into distinct terms (documents without terms keep one row),
-    joined to the combined weight table (broadcast when the vocabulary is small) and
-    summed per document, so every document gets a score from every model.
+    When the combined vocabulary is within ``BROADCAST_TERMS`` the weights are broadcast
+    and each batch of documents is scored in place (no shuffle, like a Spark ML model's
+    transform); otherwise documents are exploded, joined to the weights and regrouped.
     """
     weights = _combined_weights(models)
-    if weights.count() <= BROADCAST_TERMS:
-        weights = F.broadcast(weights)
+    n_terms = weights.count()
+    if n_terms <= BROADCAST_TERMS:
+        return _score_narrow(docs, models, weights, terms_col)
+    return _score_by_join(docs, models, weights, key, terms_col)
+
+
+def _finish_scores(out: DataFrame, models: list[LinearModel], sums) -> DataFrame:
+    for j, m in enumerate(models):
+        s0 = F.lit(m.base0) + sums(j, 0)
+        s1 = F.lit(m.base1) + sums(j, 1)
+        out = (out.withColumn(f"{m.name}_s0", s0).withColumn(f"{m.name}_s1", s1)
+               .withColumn(m.name, F.when(F.col(f"{m.name}_s1") > F.col(f"{m.name}_s0"), 1.0)
+                           .otherwise(0.0)))
+    return out
+
+
+def _score_narrow(docs: DataFrame, models: list[LinearModel], weights: DataFrame,
+                  terms_col: str) -> DataFrame:
+    spark = docs.sparkSession
+    pdf = weights.toPandas()
+    cols = [f"m{j}_{c}" for j in range(len(models)) for c in (0, 1)]
+    payload = (pd.Index(pdf["term"].to_numpy()), pdf[cols].fillna(0.0).to_numpy(np.float64))
+    bc = spark.sparkContext.broadcast(payload)
+    width = len(cols)
+
+    @F.pandas_udf("array<double>")
+    def sums(features: pd.Series) -> pd.Series:
+        index, matrix = bc.value
+        uniq = [np.unique(np.asarray(f, dtype=object)) if f is not None and len(f) else
+                np.array([], dtype=object) for f in features]
+        lens = np.fromiter((len(u) for u in uniq), dtype=np.int64, count=len(uniq))
+        flat = np.concatenate(uniq) if lens.sum() else np.array([], dtype=object)
+        pos = index.get_indexer(flat) if len(flat) else np.zeros(0, dtype=np.int64)
+        doc = np.repeat(np.arange(len(uniq)), lens)
+        known = pos >= 0
+        out = np.zeros((len(uniq), width))
+        np.add.at(out, doc[known], matrix[pos[known]])
+        return pd.Series(list(out))
+
+    scored = docs.withColumn("_sums", sums(F.col(terms_col)))
+    return _finish_scores(scored, models,
+                          lambda j, c: F.get(F.col("_sums"), 2 * j + c)).drop("_sums")
+
+
+def _score_by_join(docs: DataFrame, models: list[LinearModel], weights: DataFrame, key: str,
+                   terms_col: str) -> DataFrame:
     exploded = docs.select(key, F.explode_outer(F.array_distinct(F.col(terms_col)))
                            .alias("term"))
     sums = [F.coalesce(F.sum(f"m{j}_{c}"), F.lit(0.0)).alias(f"m{j}_{c}")
             for j in range(len(models)) for c in (0, 1)]
     per_doc = exploded.join(weights, "term", "left").groupBy(key).agg(*sums)
     out = docs.join(per_doc, key, "left")
-    for j, m in enumerate(models):
-        s0 = F.lit(m.base0) + F.coalesce(F.col(f"m{j}_0"), F.lit(0.0))
-        s1 = F.lit(m.base1) + F.coalesce(F.col(f"m{j}_1"), F.lit(0.0))
-        out = (out.withColumn(f"{m.name}_s0", s0).withColumn(f"{m.name}_s1", s1)
-               .withColumn(m.name, F.when(F.col(f"{m.name}_s1") > F.col(f"{m.name}_s0"), 1.0)
-                           .otherwise(0.0)))
+    out = _finish_scores(out, models,
+                         lambda j, c: F.coalesce(F.col(f"m{j}_{c}"), F.lit(0.0)))
     return out.drop(*[f"m{j}_{c}" for j in range(len(models)) for c in (0, 1)])
 
 

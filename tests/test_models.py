@@ -144,3 +144,18 @@ def test_ensemble_accuracy_save_reload_and_cue_words(spark, sf001, tmp_path):
     verdicts = {r.line_id: r.sentiment for r in
                 model_jobs._verdicts(spark, sf001, voters, source=texts).collect()}
     assert verdicts == {1: "pos", 2: "neg"}
+
+
+def test_narrow_and_join_scoring_agree(spark, sf001):
+    docs = text_jobs.presence_docs(spark, sf001).cache()
+    models = [M.presence_nb_model(docs), M.bernoulli_nb_model(docs)]
+    weights = M._combined_weights(models)
+    narrow = {r.line_id: r for r in M._score_narrow(docs, models, weights, "features").collect()}
+    joined = {r.line_id: r for r in
+              M._score_by_join(docs, models, weights, "line_id", "features").collect()}
+    assert narrow.keys() == joined.keys()
+    for k, a in narrow.items():
+        b = joined[k]
+        for m in models:
+            assert a[f"{m.name}_s0"] == pytest.approx(b[f"{m.name}_s0"], abs=1e-9)
+            assert a[f"{m.name}_s1"] == pytest.approx(b[f"{m.name}_s1"], abs=1e-9)
