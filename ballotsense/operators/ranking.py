@@ -7,7 +7,7 @@ group sends at most ``k`` rows per map partition.
 ``global_rank`` numbers every row of a DataFrame by a numeric key. A plain window with
 no partition would put all rows in one task; instead rows are cut into key ranges at
 approximate quantiles, ranked within each range in parallel, and shifted by the sizes
-of the earlier ranges (a table with one row per range).
+of the earlier ranges.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ def global_rank(df: DataFrame, key: str, descending: bool = False,
 
     ``tie_breaker`` (a column name) orders rows with equal keys; together they must
     form a total order. The result is exact; quantiles only decide how work is split.
+    The per-range row counts (at most ``ranges`` numbers) are read back once and turned
+    into a literal array of offsets, indexed by range.
     """
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(df.select(F.col(key).cast("double").alias("k"))
@@ -41,17 +43,21 @@ def global_rank(df: DataFrame, key: str, descending: bool = False,
     keyed = df.withColumn("_rk", F.col(key).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_rk", outputCol="_range",
                           handleInvalid="keep").transform(keyed)
+    n_ranges = len(splits)  # buckets 0 .. len(splits) - 2, plus one for invalid values
+    range_id = F.col("_range").cast("int")
     if descending:
-        bucketed = bucketed.withColumn("_range", F.lit(float(len(splits))) - F.col("_range"))
-    sizes = bucketed.groupBy("_range").count()
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per key range: at most `ranges` rows, so a single-partition window is cheap.
-    offsets = sizes.select("_range", F.coalesce(F.sum("count").over(before), F.lit(0))
-                           .alias("_offset"))
+        range_id = F.lit(n_ranges - 1) - range_id
+    bucketed = bucketed.withColumn("_range", range_id)
+    sizes = dict(bucketed.groupBy("_range").count().collect())
+    offsets, running = [], 0
+    for r in range(n_ranges):
+        offsets.append(running)
+        running += sizes.get(r, 0)
     order = [F.col(key).desc() if descending else F.col(key).asc()]
     if tie_breaker:
         order.append(F.col(tie_breaker).desc() if descending else F.col(tie_breaker).asc())
     local = Window.partitionBy("_range").orderBy(*order)
-    return (bucketed.join(F.broadcast(offsets), "_range")
-            .withColumn(rank_col, (F.row_number().over(local) + F.col("_offset")).cast("int"))
-            .drop("_rk", "_range", "_offset"))
+    offset = F.get(F.array(*[F.lit(o) for o in offsets]), F.col("_range"))
+    return (bucketed
+            .withColumn(rank_col, (F.row_number().over(local) + offset).cast("int"))
+            .drop("_rk", "_range"))
