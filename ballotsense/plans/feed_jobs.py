@@ -79,8 +79,15 @@ def follow_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def within_boxes(spark: SparkSession, folder: str) -> DataFrame:
-    """Posts whose point lies in a configured box."""
-    return filters.within_boxes(posts(spark, folder), _rules(spark, folder))
+    """Posts whose point lies in a configured box; rejected box rules are reported."""
+    from .. import session
+
+    rules = _rules(spark, folder)
+    filters.rejected_box_rules(spark, rules).write.mode("overwrite").parquet(
+        session.run_dir(spark, "within_boxes") + "/rejected_rules")
+    for rule_id, value in rules.rejected_boxes:
+        print(f"location rule {rule_id} ignored: {value!r} is not four numbers")
+    return filters.within_boxes(posts(spark, folder), rules)
 
 
 def in_languages(spark: SparkSession, folder: str) -> DataFrame:

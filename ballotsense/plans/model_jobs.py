@@ -177,7 +177,8 @@ def save_and_reload_models(spark: SparkSession, folder: str) -> DataFrame:
     """Mismatches between original and reloaded models on the held-out rows."""
     out = session.run_dir(spark, "save_and_reload_models")
     test, fitted = train_ensemble(spark, folder, out)
-    reloaded = load_models(spark, out, ALL_MODELS)
+    # Reload through a separate session: nothing is shared but the saved files.
+    reloaded = load_models(spark.newSession(), out, ALL_MODELS)
     for m in reloaded:
         m.name = "re_" + m.name
     scored = M.score_models(M.score_models(test, fitted), reloaded)

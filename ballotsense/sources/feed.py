@@ -98,7 +98,8 @@ def parse_post_time(text: Column) -> Column:
 def _source_parts(source: Column) -> tuple[Column, Column]:
     anchor = source.contains("<")
     name = F.when(anchor, F.regexp_extract(source, r">([^<]*)<", 1)).otherwise(source)
-    url = F.when(anchor, F.regexp_extract(source, r"""href\s*=\s*"([^"]*)""", 1))
+    url = F.when(anchor, F.nullif(F.regexp_extract(source, r"""href\s*=\s*"([^"]*)""", 1),
+                                  F.lit("")))
     return name, url
 
 
