@@ -282,3 +282,32 @@ def hourly_kind_volume(spark: SparkSession, folder: str) -> DataFrame:
     return (lines.select("line_id", F.date_trunc("hour", "received_at").alias("hour"),
                          kind.alias("kind"))
             .groupBy("hour", "kind").agg(F.countDistinct("line_id").alias("lines")))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statement routing every kept landing line by its first present top-level key;
+# the test suite compares it with route_messages.
+
+ROUTED_LINES_SQL = r"""
+WITH kept AS (
+    SELECT DISTINCT line_id, raw FROM feed_lines
+    WHERE NOT regexp_matches(raw, '^\s*$') AND NOT regexp_matches(raw, '^\s*[0-9]+\s*$')
+), keyed AS (
+    SELECT line_id,
+           CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' THEN json_keys(raw) END
+           AS k
+    FROM kept
+)
+SELECT line_id,
+       CASE WHEN k IS NULL THEN 'malformed'
+            WHEN list_contains(k, 'in_reply_to_status_id') THEN 'status'
+            WHEN list_contains(k, 'delete') THEN 'delete'
+            WHEN list_contains(k, 'event') THEN 'event'
+            WHEN list_contains(k, 'direct_message') THEN 'direct_message'
+            WHEN list_contains(k, 'friends') THEN 'friends'
+            WHEN list_contains(k, 'limit') THEN 'limit'
+            WHEN list_contains(k, 'disconnect') THEN 'disconnect'
+            WHEN list_contains(k, 'warning') THEN 'warning'
+            ELSE 'unknown' END AS kind
+FROM keyed
+"""

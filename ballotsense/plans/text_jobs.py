@@ -249,3 +249,42 @@ best AS (
 SELECT d.line_id, coalesce(b.lang, 'und') AS lang, CAST(coalesce(b.hits, 0) AS INTEGER) AS hits
 FROM docs d LEFT JOIN best b ON d.line_id = b.line_id AND b.rn = 1
 """
+
+STOP_FREE_TEXT_SQL = "WITH docs AS (" + LABELLED_ROWS_SQL + r"""),
+stop AS (SELECT DISTINCT lower(word) AS word FROM stop_words WHERE lang = 'en'),
+pieces AS (
+    SELECT d.line_id, p.piece, p.pos
+    FROM docs d, unnest(regexp_split_to_array(d.text, '\s+')) WITH ORDINALITY AS p(piece, pos)
+    WHERE p.piece <> ''
+),
+kept AS (SELECT * FROM pieces WHERE lower(piece) NOT IN (SELECT word FROM stop))
+SELECT d.line_id, coalesce(string_agg(k.piece, ' ' ORDER BY k.pos), '') AS stop_text
+FROM docs d LEFT JOIN kept k ON d.line_id = k.line_id
+GROUP BY d.line_id
+"""
+
+_CONTENT_WORDS_SQL = "WITH noise AS (" + NOISE_FREE_TEXT_SQL + r"""),
+lex AS (
+    SELECT word, bool_or(pos IN ('NOUN', 'VERB', 'ADJ')) AS content, min(lemma) AS lemma
+    FROM lexicon GROUP BY word
+),
+words AS (
+    SELECT n.line_id, w.word, w.pos
+    FROM noise n, unnest(string_split(n.feat_text, ' ')) WITH ORDINALITY AS w(word, pos)
+    WHERE w.word <> ''
+),
+kept AS (
+    SELECT words.*, lex.lemma FROM words LEFT JOIN lex ON words.word = lex.word
+    WHERE coalesce(lex.content, true)
+)"""
+
+CONTENT_WORDS_SQL = _CONTENT_WORDS_SQL + r"""
+SELECT n.line_id, coalesce(string_agg(k.word, ' ' ORDER BY k.pos), '') AS tagged_text
+FROM noise n LEFT JOIN kept k ON n.line_id = k.line_id GROUP BY n.line_id
+"""
+
+LEMMA_TEXT_SQL = _CONTENT_WORDS_SQL + r"""
+SELECT n.line_id, coalesce(string_agg(coalesce(k.lemma, k.word), ' ' ORDER BY k.pos), '')
+       AS lemm_text
+FROM noise n LEFT JOIN kept k ON n.line_id = k.line_id GROUP BY n.line_id
+"""
