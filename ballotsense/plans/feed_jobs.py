@@ -311,3 +311,152 @@ SELECT line_id,
             ELSE 'unknown' END AS kind
 FROM keyed
 """
+
+# Posts of the feed as DuckDB rows: status lines (first present key), integer ids,
+# fields extracted from the JSON text, one row per id (earliest landing line).
+_POSTS_CTE = r"""
+kept AS (
+    SELECT line_id, raw FROM feed_lines
+    WHERE NOT regexp_matches(raw, '^\s*$') AND NOT regexp_matches(raw, '^\s*[0-9]+\s*$')
+), status AS (
+    SELECT line_id, raw FROM kept
+    WHERE json_valid(raw) AND json_type(raw) = 'OBJECT'
+      AND list_contains(json_keys(raw), 'in_reply_to_status_id')
+), parsed AS (
+    SELECT line_id,
+           CASE WHEN json_type(raw, '$.id') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract_string(raw, '$.id') AS BIGINT) END AS id,
+           CAST(timezone('UTC', try_strptime(json_extract_string(raw, '$.created_at'),
+                                             '%a %b %d %H:%M:%S %z %Y')) AS TIMESTAMP)
+               AS created_at,
+           json_extract_string(raw, '$.text') AS text,
+           TRY_CAST(json_extract_string(raw, '$.user.id') AS BIGINT) AS author_id,
+           json_extract_string(raw, '$.user.screen_name') AS author_screen_name,
+           json_extract_string(raw, '$.lang') AS lang,
+           json_extract_string(raw, '$.filter_level') AS filter_level,
+           TRY_CAST(json_extract_string(raw, '$.in_reply_to_status_id') AS BIGINT)
+               AS in_reply_to_status_id,
+           TRY_CAST(json_extract_string(raw, '$.retweeted_status.id') AS BIGINT)
+               AS retweeted_id,
+           json_type(raw, '$.retweeted_status') = 'OBJECT' AS is_repost,
+           TRY_CAST(json_extract_string(raw, '$.retweeted_status.user.id') AS BIGINT)
+               AS original_author_id,
+           json_extract_string(raw, '$.source') AS src,
+           TRY_CAST(json_extract_string(raw, '$.coordinates.coordinates[0]') AS DOUBLE) AS lon,
+           TRY_CAST(json_extract_string(raw, '$.coordinates.coordinates[1]') AS DOUBLE) AS lat,
+           json_extract_string(raw, '$.place.id') AS place_id,
+           coalesce(json_extract_string(raw, '$.entities.hashtags[*].text'), []) AS hashtags
+    FROM status
+), posts AS (
+    SELECT id, created_at, text, author_id, author_screen_name, lang, filter_level,
+           in_reply_to_status_id, retweeted_id,
+           CASE WHEN contains(src, '<') THEN regexp_extract(src, '>([^<]*)<', 1) ELSE src END
+               AS source,
+           CASE WHEN contains(src, '<')
+                THEN nullif(regexp_extract(src, 'href\s*=\s*"([^"]*)', 1), '') END
+               AS source_url,
+           lon, lat, place_id, hashtags, is_repost, original_author_id
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id) AS rn
+          FROM parsed WHERE id IS NOT NULL)
+    WHERE rn = 1
+)"""
+
+POSTS_TABLE_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT id, created_at, text, author_id, author_screen_name, lang, filter_level,
+       in_reply_to_status_id, retweeted_id, source, source_url, lon, lat, place_id, hashtags
+FROM posts
+"""
+
+_TRACKED_CTE = _POSTS_CTE + r""",
+tracked AS (
+    SELECT rule_id, value AS phrase,
+           regexp_extract_all(lower(value), '[\p{L}\p{N}_]+') AS tokens
+    FROM filter_rules WHERE kind = 'track'
+), matches AS (
+    SELECT p.id, t.rule_id, t.phrase
+    FROM posts p JOIN tracked t
+      ON len(t.tokens) > 0
+     AND list_has_all(regexp_extract_all(lower(p.text), '[\p{L}\p{N}_]+'), t.tokens)
+)"""
+
+KEYWORD_MATCHES_SQL = "WITH " + _TRACKED_CTE + r"""
+SELECT id, rule_id, phrase FROM matches
+"""
+
+FOLLOWED_POSTS_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT id, author_id, created_at FROM posts
+WHERE author_id IN (SELECT TRY_CAST(trim(value) AS BIGINT) FROM filter_rules
+                    WHERE kind = 'follow')
+"""
+
+LANGUAGE_POSTS_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT id, lang FROM posts
+WHERE lang IN (SELECT value FROM filter_rules WHERE kind = 'language')
+"""
+
+LEVEL_POSTS_SQL = "WITH " + _POSTS_CTE + r""",
+levels AS (SELECT * FROM (VALUES ('none', 1), ('low', 2), ('medium', 3)) t(level, rank))
+SELECT p.id, p.filter_level FROM posts p
+JOIN levels l ON p.filter_level = l.level
+WHERE l.rank >= (SELECT l2.rank FROM filter_rules r JOIN levels l2 ON r.value = l2.level
+                 WHERE r.kind = 'filter_level')
+"""
+
+REPLY_TARGETS_SQL = "WITH " + _POSTS_CTE + r""",
+requested AS (SELECT DISTINCT in_reply_to_status_id AS requested_id FROM posts
+              WHERE in_reply_to_status_id IS NOT NULL)
+SELECT r.requested_id, p.id IS NOT NULL AS found, p.author_id, p.created_at
+FROM requested r LEFT JOIN posts p ON p.id = r.requested_id
+"""
+
+USER_TIMELINES_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT author_id, CAST(rank AS INTEGER) AS rank, id FROM (
+    SELECT author_id, id, row_number() OVER (PARTITION BY author_id ORDER BY id DESC) AS rank
+    FROM posts WHERE author_id IS NOT NULL)
+WHERE rank <= 20
+"""
+
+REPOSTS_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT id, author_id, retweeted_id AS original_id, original_author_id, created_at
+FROM posts WHERE is_repost
+"""
+
+HASHTAG_TRENDS_SQL = "WITH " + _POSTS_CTE + r""",
+tags AS (SELECT DISTINCT place_id, id, lower(unnest(hashtags)) AS tag FROM posts
+         WHERE place_id IS NOT NULL),
+counts AS (SELECT place_id, tag, count(*) AS posts FROM tags GROUP BY place_id, tag)
+SELECT place_id, CAST(rank AS INTEGER) AS rank, tag, posts FROM (
+    SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY posts DESC, tag) AS rank
+    FROM counts)
+WHERE rank <= 10
+"""
+
+SEARCH_POSTS_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT id, created_at, CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS rank
+FROM posts
+WHERE list_contains(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+'), 'vantor')
+  AND lang = 'en'
+  AND created_at >= TIMESTAMP '2026-11-03 00:00:00'
+  AND created_at < TIMESTAMP '2026-11-05 00:00:00'
+"""
+
+PAGED_POSTS_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT CAST((i - 1) // 50 + 1 AS INTEGER) AS page, CAST((i - 1) % 50 + 1 AS INTEGER) AS position,
+       id
+FROM (SELECT id, row_number() OVER (ORDER BY id DESC) AS i FROM posts
+      WHERE author_screen_name = 'pollwatch_bot')
+"""
+
+DAILY_KEYWORD_VOLUME_SQL = "WITH " + _TRACKED_CTE + r"""
+SELECT CAST(p.created_at AS DATE) AS day, m.phrase, count(DISTINCT p.id) AS posts,
+       count(DISTINCT p.author_id) AS authors,
+       count(DISTINCT CASE WHEN p.retweeted_id IS NOT NULL THEN p.id END) AS reposts
+FROM matches m JOIN posts p ON m.id = p.id
+GROUP BY 1, 2
+"""
+
+SOURCE_APP_SHARE_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT source, source_url, count(DISTINCT id) AS posts, count(DISTINCT author_id) AS authors,
+       count(DISTINCT id) / (SELECT count(*) FROM posts) AS share
+FROM posts GROUP BY source, source_url
+"""
