@@ -460,3 +460,125 @@ SELECT source, source_url, count(DISTINCT id) AS posts, count(DISTINCT author_id
        count(DISTINCT id) / (SELECT count(*) FROM posts) AS share
 FROM posts GROUP BY source, source_url
 """
+
+_POSTS_WITH_PROFILES_CTE = "WITH " + _POSTS_CTE + r""",
+profiles AS (
+    SELECT p.id, p.created_at AS profile_at, s.raw
+    FROM posts p
+    JOIN (SELECT id, raw FROM (
+              SELECT id, raw, row_number() OVER (PARTITION BY id ORDER BY line_id) AS rn
+              FROM (SELECT line_id, raw,
+                           TRY_CAST(json_extract_string(raw, '$.id') AS BIGINT) AS id,
+                           json_type(raw, '$.id') AS id_type
+                    FROM status)
+              WHERE id_type IN ('BIGINT', 'UBIGINT') AND id IS NOT NULL)
+          WHERE rn = 1) s ON s.id = p.id
+), users AS (
+    SELECT TRY_CAST(json_extract_string(raw, '$.user.id') AS BIGINT) AS user_id,
+           arg_max(json_extract_string(raw, '$.user.screen_name'), (profile_at, id))
+               AS screen_name,
+           arg_max(json_extract_string(raw, '$.user.name'), (profile_at, id)) AS name,
+           arg_max(CAST(timezone('UTC', try_strptime(json_extract_string(raw, '$.user.created_at'),
+                        '%a %b %d %H:%M:%S %z %Y')) AS TIMESTAMP), (profile_at, id)) AS created_at,
+           arg_max(TRY_CAST(json_extract_string(raw, '$.user.followers_count') AS BIGINT),
+                   (profile_at, id)) AS followers_count,
+           arg_max(coalesce(json_type(raw, '$.user.following') = 'BOOLEAN'
+                            AND json_extract_string(raw, '$.user.following') = 'true', false),
+                   (profile_at, id)) AS following,
+           max((profile_at, id))[1] AS profile_at,
+           count(*) AS posts
+    FROM profiles
+    WHERE json_extract_string(raw, '$.user.id') IS NOT NULL
+    GROUP BY 1
+)"""
+
+USERS_TABLE_SQL = _POSTS_WITH_PROFILES_CTE + r"""
+SELECT user_id, screen_name, name, created_at, followers_count, following, profile_at, posts
+FROM users
+"""
+
+MENTION_TIMELINES_SQL = _POSTS_WITH_PROFILES_CTE + r""",
+mentioned AS (
+    SELECT DISTINCT p.id, lower(unnest(regexp_extract_all(p.text, '@([A-Za-z0-9_]+)', 1)))
+           AS name
+    FROM posts p
+), pairs AS (
+    SELECT DISTINCT u.user_id, m.id FROM mentioned m
+    JOIN users u ON lower(u.screen_name) = m.name
+)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, id FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY id DESC) AS rank FROM pairs)
+WHERE rank <= 20
+"""
+
+FIND_USERS_SQL = _POSTS_WITH_PROFILES_CTE + r""",
+flagged AS (
+    SELECT user_id, screen_name,
+           user_id IN (SELECT TRY_CAST(trim(value) AS BIGINT) FROM filter_rules
+                       WHERE kind = 'follow') AS by_id,
+           coalesce(contains(lower(screen_name), 'ball'), false)
+               OR coalesce(contains(lower(name), 'ball'), false) AS by_text
+    FROM users
+)
+SELECT user_id, screen_name,
+       list_filter([CASE WHEN by_id THEN 'id' END, CASE WHEN by_text THEN 'text' END],
+                   lambda x: x IS NOT NULL) AS matched_by
+FROM flagged WHERE by_id OR by_text
+"""
+
+REPOST_COUNTS_SQL = "WITH " + _POSTS_CTE + r"""
+SELECT r.retweeted_id AS original_id, max(r.original_author_id) AS original_author_id,
+       count(DISTINCT r.id) AS reposts, count(DISTINCT r.author_id) AS reposters,
+       min(r.created_at) AS first_repost_at,
+       bool_or(o.id IS NOT NULL) AS in_archive
+FROM posts r LEFT JOIN posts o ON o.id = r.retweeted_id
+WHERE r.is_repost AND r.retweeted_id IS NOT NULL
+GROUP BY r.retweeted_id
+"""
+
+KEYWORD_LANGUAGE_MIX_SQL = "WITH " + _TRACKED_CTE + r""",
+per AS (SELECT m.phrase, coalesce(p.lang, 'null') AS lang, count(DISTINCT p.id) AS posts
+        FROM matches m JOIN posts p ON m.id = p.id GROUP BY 1, 2),
+tot AS (SELECT phrase, count(DISTINCT id) AS total FROM matches GROUP BY 1)
+SELECT per.phrase, per.lang, per.posts, per.posts / tot.total AS share
+FROM per JOIN tot ON per.phrase = tot.phrase
+"""
+
+NOTICES_TABLE_SQL = r"""
+WITH kept AS (
+    SELECT DISTINCT line_id, raw FROM feed_lines
+    WHERE NOT regexp_matches(raw, '^\s*$') AND NOT regexp_matches(raw, '^\s*[0-9]+\s*$')
+      AND json_valid(raw) AND json_type(raw) = 'OBJECT'
+), routed AS (
+    SELECT line_id, raw, json_keys(raw) AS k,
+           CASE WHEN list_contains(json_keys(raw), 'in_reply_to_status_id') THEN 'status'
+                WHEN list_contains(json_keys(raw), 'delete') THEN 'delete'
+                WHEN list_contains(json_keys(raw), 'event') THEN 'event'
+                WHEN list_contains(json_keys(raw), 'direct_message') THEN 'direct_message'
+                WHEN list_contains(json_keys(raw), 'friends') THEN 'friends'
+                WHEN list_contains(json_keys(raw), 'limit') THEN 'limit'
+                WHEN list_contains(json_keys(raw), 'disconnect') THEN 'disconnect'
+                WHEN list_contains(json_keys(raw), 'warning') THEN 'warning'
+                ELSE 'unknown' END AS kind
+    FROM kept
+)
+SELECT line_id, kind,
+       CASE WHEN kind = 'delete'
+            THEN TRY_CAST(json_extract_string(raw, '$.delete.status.id') AS BIGINT) END
+           AS status_id,
+       CASE WHEN kind = 'delete'
+            THEN TRY_CAST(json_extract_string(raw, '$.delete.status.user_id') AS BIGINT) END
+           AS user_id,
+       CASE WHEN kind = 'limit'
+            THEN TRY_CAST(json_extract_string(raw, '$.limit.track') AS BIGINT) END AS track,
+       CASE WHEN kind = 'friends'
+            THEN coalesce(TRY_CAST(json_extract(raw, '$.friends') AS BIGINT[]), []) END
+           AS friend_ids,
+       CASE WHEN kind = 'disconnect' THEN json_extract_string(raw, '$.disconnect.code')
+            WHEN kind = 'warning' THEN json_extract_string(raw, '$.warning.code') END AS code,
+       CASE WHEN kind = 'disconnect' THEN json_extract_string(raw, '$.disconnect.reason')
+            WHEN kind = 'warning' THEN json_extract_string(raw, '$.warning.message') END
+           AS message
+FROM routed
+WHERE kind IN ('delete', 'limit', 'friends', 'disconnect', 'warning')
+"""
