@@ -582,3 +582,88 @@ SELECT line_id, kind,
 FROM routed
 WHERE kind IN ('delete', 'limit', 'friends', 'disconnect', 'warning')
 """
+
+# Result pages: the entry list of each body, with 0-based positions before skipping.
+_PAGE_ENTRIES_CTE = r"""
+bodies AS (
+    SELECT page_id, endpoint, body, json_type(body) AS t FROM result_pages
+), lists AS (
+    SELECT page_id, endpoint,
+           CASE WHEN t = 'ARRAY' THEN body
+                WHEN json_type(body, '$.statuses') = 'ARRAY' THEN json_extract(body, '$.statuses')
+                WHEN json_type(body, '$.users') = 'ARRAY' THEN json_extract(body, '$.users')
+                WHEN json_type(body, '$.ids') = 'ARRAY' THEN json_extract(body, '$.ids')
+                ELSE json_extract(body, '$.result.places') END AS list,
+           CASE WHEN t = 'OBJECT' THEN json_extract_string(body, '$.search_metadata.query') END
+               AS query
+    FROM bodies
+), entries AS (
+    SELECT page_id, endpoint, query, e.entry, CAST(e.pos - 1 AS INTEGER) AS position
+    FROM lists, unnest(CAST(json_extract(list, '$[*]') AS JSON[])) WITH ORDINALITY AS e(entry, pos)
+), kinds AS (
+    SELECT *,
+           CASE WHEN json_type(entry) = 'OBJECT' AND list_contains(json_keys(entry), 'text')
+                    THEN 'status'
+                WHEN json_type(entry) = 'OBJECT'
+                     AND list_contains(json_keys(entry), 'screen_name') THEN 'user'
+                WHEN json_type(entry) = 'OBJECT'
+                     AND list_contains(json_keys(entry), 'place_type') THEN 'place'
+                WHEN json_type(entry) IN ('BIGINT', 'UBIGINT') THEN 'id' END AS entry_kind
+    FROM entries
+    WHERE json_type(entry) <> 'NULL'
+      AND NOT (json_type(entry) = 'OBJECT' AND len(json_keys(entry)) = 0)
+), flat AS (
+    SELECT page_id, endpoint, position, entry_kind,
+           CASE WHEN entry_kind = 'id' THEN TRY_CAST(CAST(entry AS VARCHAR) AS BIGINT)
+                WHEN entry_kind IN ('status', 'user')
+                    THEN TRY_CAST(json_extract_string(entry, '$.id') AS BIGINT) END AS id,
+           CASE WHEN entry_kind = 'place' THEN json_extract_string(entry, '$.id') END
+               AS place_id,
+           query
+    FROM kinds
+)"""
+
+FLATTEN_PAGES_SQL = "WITH " + _PAGE_ENTRIES_CTE + r"""
+SELECT page_id, endpoint, position, entry_kind, id, place_id, query FROM flat
+"""
+
+ID_BOUNDS_SQL = "WITH " + _PAGE_ENTRIES_CTE + r""",
+stats AS (SELECT page_id, count(*) AS posts, min(id) - 1 AS max_id, max(id) AS since_id
+          FROM flat WHERE entry_kind = 'status' GROUP BY page_id)
+SELECT p.page_id, coalesce(s.posts, 0) AS posts, s.max_id, s.since_id
+FROM result_pages p LEFT JOIN stats s ON p.page_id = s.page_id
+WHERE p.endpoint IN ('search', 'user_timeline', 'statuses_lookup')
+"""
+
+SEARCH_PAGE_METADATA_SQL = r"""
+SELECT page_id,
+       json_extract_string(body, '$.search_metadata.query') AS query,
+       TRY_CAST(json_extract_string(body, '$.search_metadata.completed_in') AS DOUBLE)
+           AS completed_in,
+       TRY_CAST(json_extract_string(body, '$.search_metadata.count') AS BIGINT) AS count,
+       TRY_CAST(json_extract_string(body, '$.search_metadata.max_id') AS BIGINT) AS max_id,
+       json_extract_string(body, '$.search_metadata.next_results') AS next_results,
+       json_extract_string(body, '$.search_metadata.refresh_url') AS refresh_url,
+       CAST(coalesce(json_array_length(body, '$.statuses'), 0) AS INTEGER) AS posts
+FROM result_pages
+WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.search_metadata') = 'OBJECT'
+"""
+
+TOP_AUTHORS_SQL = _POSTS_WITH_PROFILES_CTE + r""",
+tracked AS (
+    SELECT rule_id, value AS phrase,
+           regexp_extract_all(lower(value), '[\p{L}\p{N}_]+') AS tokens
+    FROM filter_rules WHERE kind = 'track'
+), matches AS (
+    SELECT p.id, p.author_id, t.phrase
+    FROM posts p JOIN tracked t
+      ON len(t.tokens) > 0
+     AND list_has_all(regexp_extract_all(lower(p.text), '[\p{L}\p{N}_]+'), t.tokens)
+), per AS (SELECT phrase, author_id, count(DISTINCT id) AS posts FROM matches
+           GROUP BY 1, 2)
+SELECT r.phrase, CAST(r.rank AS INTEGER) AS rank, r.author_id, u.screen_name, r.posts
+FROM (SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY posts DESC, author_id) AS rank
+      FROM per) r
+LEFT JOIN users u ON u.user_id = r.author_id
+WHERE r.rank <= 10
+"""
