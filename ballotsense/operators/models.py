@@ -263,12 +263,13 @@ def index_documents(docs: DataFrame, vocab_bc) -> DataFrame:
 
 def _partial_gradients(data: DataFrame, w_bc, loss: str, num_parts: int,
                        sample: tuple[int, float] | None = None):
-    """One distributed pass over indexed documents: loss sum, gradient, row count.
+    """One distributed pass over indexed documents: loss sums, gradients, row count.
 
-    Each partition computes margins and its gradient with numpy. When partitions times
-    vocabulary is small (checked), each partition returns its dense partial and the
-    driver adds them (one stage, like a tree aggregate); otherwise partitions emit only
-    the entries they touched and Spark sums them by index.
+    The broadcast holds one weight vector or a stack of them (one row each, evaluated in
+    the same pass). Each partition computes margins and gradients with numpy. When
+    partitions times vocabulary is small (checked), each partition returns its dense
+    partials and the driver adds them (one stage, like a tree aggregate); otherwise
+    partitions emit only the entries they touched and Spark sums them by index.
     """
     src = data
     if sample is not None:
@@ -276,13 +277,14 @@ def _partial_gradients(data: DataFrame, w_bc, loss: str, num_parts: int,
         scale = 1 << 40
         src = src.filter(F.pmod(F.xxhash64(F.lit(seed), F.col("line_id")), F.lit(scale))
                          < F.lit(int(fraction * scale)))
-    v = len(w_bc.value) - 1
-    dense = num_parts * (v + 3) <= MAX_DENSE_PARTIALS
+    stacked = np.atleast_2d(w_bc.value)
+    k, v = stacked.shape[0], stacked.shape[1] - 1
+    dense = num_parts * k * (v + 3) <= MAX_DENSE_PARTIALS
 
     def part(batches):
-        w = w_bc.value
-        grad = np.zeros(v + 1)
-        total = 0.0
+        ws = np.atleast_2d(w_bc.value)
+        grads = np.zeros((k, v + 1))
+        totals = np.zeros(k)
         rows = 0
         for pdf in batches:
             if pdf.empty:
@@ -292,71 +294,90 @@ def _partial_gradients(data: DataFrame, w_bc, loss: str, num_parts: int,
             idx = np.concatenate(arrays) if lens.sum() else np.zeros(0, dtype=np.int64)
             doc = np.repeat(np.arange(len(pdf)), lens)
             y = pdf["y"].to_numpy()
-            margin = np.bincount(doc, weights=w[idx], minlength=len(pdf)) + w[v]
-            z = y * margin
-            if loss == "squared_hinge":
-                slack = np.maximum(0.0, 1.0 - z)
-                total += float(np.sum(slack * slack))
-                coef = -2.0 * y * slack
-            elif loss == "hinge":
-                total += float(np.sum(np.maximum(0.0, 1.0 - z)))
-                coef = np.where(z < 1.0, -y, 0.0)
-            else:
-                total += float(np.sum(np.logaddexp(0.0, -z)))
-                coef = -y / (1.0 + np.exp(z))
-            grad[:v] += np.bincount(idx, weights=coef[doc], minlength=v)
-            grad[v] += float(np.sum(coef))
+            for j in range(k):
+                w = ws[j]
+                margin = np.bincount(doc, weights=w[idx], minlength=len(pdf)) + w[v]
+                z = y * margin
+                if loss == "squared_hinge":
+                    slack = np.maximum(0.0, 1.0 - z)
+                    totals[j] += float(np.sum(slack * slack))
+                    coef = -2.0 * y * slack
+                elif loss == "hinge":
+                    totals[j] += float(np.sum(np.maximum(0.0, 1.0 - z)))
+                    coef = np.where(z < 1.0, -y, 0.0)
+                else:
+                    totals[j] += float(np.sum(np.logaddexp(0.0, -z)))
+                    coef = -y / (1.0 + np.exp(z))
+                grads[j, :v] += np.bincount(idx, weights=coef[doc], minlength=v)
+                grads[j, v] += float(np.sum(coef))
             rows += len(pdf)
         if dense:
-            yield pd.DataFrame({"total": [total], "rows": [float(rows)],
-                                "grad": [grad.tobytes()]})
+            yield pd.DataFrame({"rows": [float(rows)], "totals": [totals.tobytes()],
+                                "grad": [grads.tobytes()]})
         else:
-            nz = np.nonzero(grad[:v])[0]
-            yield pd.DataFrame({"idx": np.concatenate([nz, [-1, -2, -3]]).astype(np.int64),
-                                "g": np.concatenate([grad[nz], [total, grad[v], float(rows)]])})
-
-    g = np.zeros(v + 1)
+            parts_out = []
+            for j in range(k):
+                nz = np.nonzero(grads[j, :v])[0]
+                parts_out.append(pd.DataFrame({
+                    "j": j, "idx": np.concatenate([nz, [-1, -2, -3]]).astype(np.int64),
+                    "g": np.concatenate([grads[j, nz], [totals[j], grads[j, v], float(rows)]])}))
+            yield pd.concat(parts_out, ignore_index=True)
+
+    g = np.zeros((k, v + 1))
+    totals = np.zeros(k)
+    rows = 0.0
     if dense:
-        total = rows = 0.0
-        for r in src.mapInPandas(part, "total double, rows double, grad binary").collect():
-            total += r.total
+        for r in src.mapInPandas(part, "rows double, totals binary, grad binary").collect():
             rows += r.rows
-            g += np.frombuffer(r.grad, dtype=np.float64)
-        return total, g, rows
-    summed = (src.mapInPandas(part, "idx long, g double")
-              .groupBy("idx").agg(F.sum("g").alias("g")).collect())
-    total = rows = 0.0
-    for r in summed:
-        if r.idx == -1:
-            total = r.g
-        elif r.idx == -2:
-            g[v] = r.g
-        elif r.idx == -3:
-            rows = r.g
-        else:
-            g[r.idx] = r.g
-    return total, g, rows
+            totals += np.frombuffer(r.totals, dtype=np.float64)
+            g += np.frombuffer(r.grad, dtype=np.float64).reshape(k, v + 1)
+    else:
+        summed = (src.mapInPandas(part, "j int, idx long, g double")
+                  .groupBy("j", "idx").agg(F.sum("g").alias("g")).collect())
+        for r in summed:
+            if r.idx == -1:
+                totals[r.j] = r.g
+            elif r.idx == -2:
+                g[r.j, v] = r.g
+            elif r.idx == -3:
+                rows = r.g
+            else:
+                g[r.j, r.idx] = r.g
+    if np.ndim(w_bc.value) == 1:
+        return float(totals[0]), g[0], rows
+    return totals, g, rows
 
 
 def _objective(data, w, loss, n, spark, num_parts):
-    """(1/N) * sum loss + |w|^2 / (2N), and its gradient (intercept unpenalised)."""
+    """(1/N) * sum loss + |w|^2 / (2N), and its gradient (intercept unpenalised).
+
+    ``w`` may be a stack of weight vectors; then lists of values and gradients return.
+    """
     w_bc = spark.sparkContext.broadcast(w)
     try:
         total, g, _ = _partial_gradients(data, w_bc, loss, num_parts)
     finally:
         w_bc.destroy()
-    reg = np.copy(w)
-    reg[-1] = 0.0
-    f = total / n + 0.5 * float(reg @ reg) / n
-    return f, g / n + reg / n
+    reg = np.array(w, dtype=float, copy=True)
+    reg[..., -1] = 0.0
+    if np.ndim(w) == 1:
+        return total / n + 0.5 * float(reg @ reg) / n, g / n + reg / n
+    fs = total / n + 0.5 * np.einsum("ij,ij->i", reg, reg) / n
+    return list(fs), list(g / n + reg / n)
+
+
+LINE_SEARCH_STEPS = (1.0, 0.5, 0.25)
 
 
 def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, memory: int = 10,
-          gtol: float = 1e-9, ftol: float = 1e-13, diag: np.ndarray | None = None):
+          gtol: float = 1e-9, ftol: float = 1e-13, diag: np.ndarray | None = None,
+          multi: bool = False):
     """Minimise a smooth function with L-BFGS and a backtracking Armijo line search.
 
     ``diag`` is an estimate of the Hessian's diagonal; when given it replaces the scalar
-    initial Hessian, which helps badly scaled problems (rare and common terms).
+    initial Hessian, which helps badly scaled problems (rare and common terms). With
+    ``multi``, ``fun`` also accepts a stack of points, and the first step lengths of the
+    line search are evaluated together in one call (one distributed pass).
     """
     x = x0.copy()
     f, g = fun(x)
@@ -383,11 +404,24 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, memory: int = 10,
             d = -g / diag if diag is not None else -g
             s_hist.clear()
             y_hist.clear()
-        step = 1.0
-        while True:
-            x_new = x + step * d
-            f_new, g_new = fun(x_new)
-            if f_new <= f + 1e-4 * step * (g @ d) or step < 1e-12:
+        slope = g @ d
+        step, x_new, f_new, g_new = None, None, None, None
+        if multi:
+            cands = np.stack([x + t * d for t in LINE_SEARCH_STEPS])
+            fs, gs = fun(cands)
+            for t, xc, fc, gc in zip(LINE_SEARCH_STEPS, cands, fs, gs):
+                if fc <= f + 1e-4 * t * slope:
+                    step, x_new, f_new, g_new = t, xc, fc, gc
+                    break
+            if step is None:
+                step = LINE_SEARCH_STEPS[-1] * 0.5
+        else:
+            step = 1.0
+        while x_new is None:
+            xc = x + step * d
+            fc, gc = fun(xc)
+            if fc <= f + 1e-4 * step * slope or step < 1e-12:
+                x_new, f_new, g_new = xc, fc, gc
                 break
             step *= 0.5
         s_vec, y_vec = x_new - x, g_new - g
@@ -453,7 +487,7 @@ def fit_squared_hinge_svc(docs: DataFrame, max_iter: int = 1000,
         diag = (2.0 * _document_frequencies(data, len(vocab)) + 1.0) / max(n, 1)
         w, _ = lbfgs(lambda x: _objective(data, x, "squared_hinge", n, spark, parts),
                      np.zeros(len(vocab) + 1), max_iter=max_iter,
-                     gtol=weight_tol / max(n, 1), ftol=0.0, diag=diag)
+                     gtol=weight_tol / max(n, 1), ftol=0.0, diag=diag, multi=True)
     finally:
         data.unpersist()
         vocab_bc.destroy()
