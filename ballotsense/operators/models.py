@@ -588,19 +588,27 @@ def _combined_weights(models: list[LinearModel]) -> DataFrame:
     return union.groupBy("term").agg(*sums)
 
 
-def score_models(docs: DataFrame, models: list[LinearModel], key: str = "line_id",
-                 terms_col: str = "features") -> DataFrame:
-    """Apply several models in one pass: adds ``<name>_s0``, ``<name>_s1``, ``<name>``.
-
-    When the combined vocabulary is within ``BROADCAST_TERMS`` the weights are broadcast
-    and each batch of documents is scored in place (no shuffle, like a Spark ML model's
-    transform); otherwise documents are exploded, joined to the weights and regrouped.
+def prepare_scorer(models: list[LinearModel], key: str = "line_id",
+                   terms_col: str = "features"):
+    """A function that applies several models in one pass, prepared once.
+
+    The returned function adds ``<name>_s0``, ``<name>_s1`` and ``<name>`` to a
+    DataFrame of documents. When the combined vocabulary is within ``BROADCAST_TERMS``
+    the weights are broadcast now and each batch of documents is scored in place (no
+    shuffle, like a Spark ML model's transform); otherwise documents are exploded,
+    joined to the weights and regrouped.
     """
     weights = _combined_weights(models)
-    n_terms = weights.count()
-    if n_terms <= BROADCAST_TERMS:
-        return _score_narrow(docs, models, weights, terms_col)
-    return _score_by_join(docs, models, weights, key, terms_col)
+    if weights.count() <= BROADCAST_TERMS:
+        sums = _narrow_sums(models, weights)
+        return lambda docs: _score_narrow(docs, models, sums, terms_col)
+    return lambda docs: _score_by_join(docs, models, weights, key, terms_col)
+
+
+def score_models(docs: DataFrame, models: list[LinearModel], key: str = "line_id",
+                 terms_col: str = "features") -> DataFrame:
+    """Apply several models in one pass (see :func:`prepare_scorer`)."""
+    return prepare_scorer(models, key, terms_col)(docs)
 
 
 def _finish_scores(out: DataFrame, models: list[LinearModel], sums) -> DataFrame:
@@ -613,9 +621,10 @@ def _finish_scores(out: DataFrame, models: list[LinearModel], sums) -> DataFrame
     return out
 
 
-def _score_narrow(docs: DataFrame, models: list[LinearModel], weights: DataFrame,
-                  terms_col: str) -> DataFrame:
-    spark = docs.sparkSession
+def _narrow_sums(models: list[LinearModel], weights: DataFrame):
+    """An Arrow UDF summing each model's class weights over a document's distinct terms,
+    with the weight table broadcast once."""
+    spark = weights.sparkSession
     pdf = weights.toPandas()
     cols = [f"m{j}_{c}" for j in range(len(models)) for c in (0, 1)]
     payload = (pd.Index(pdf["term"].to_numpy()), pdf[cols].fillna(0.0).to_numpy(np.float64))
@@ -636,6 +645,11 @@ def _score_narrow(docs: DataFrame, models: list[LinearModel], weights: DataFrame
         np.add.at(out, doc[known], matrix[pos[known]])
         return pd.Series(list(out))
 
+    return sums
+
+
+def _score_narrow(docs: DataFrame, models: list[LinearModel], sums,
+                  terms_col: str) -> DataFrame:
     scored = docs.withColumn("_sums", sums(F.col(terms_col)))
     return _finish_scores(scored, models,
                           lambda j, c: F.get(F.col("_sums"), 2 * j + c)).drop("_sums")

@@ -150,7 +150,8 @@ def test_narrow_and_join_scoring_agree(spark, sf001):
     docs = text_jobs.presence_docs(spark, sf001).cache()
     models = [M.presence_nb_model(docs), M.bernoulli_nb_model(docs)]
     weights = M._combined_weights(models)
-    narrow = {r.line_id: r for r in M._score_narrow(docs, models, weights, "features").collect()}
+    narrow = {r.line_id: r for r in M._score_narrow(
+        docs, models, M._narrow_sums(models, weights), "features").collect()}
     joined = {r.line_id: r for r in
               M._score_by_join(docs, models, weights, "line_id", "features").collect()}
     assert narrow.keys() == joined.keys()

@@ -69,3 +69,26 @@ def test_users_upsert_equals_batch(spark, sf001, landing_dir, tmp_path):
         *P.USER_COLUMNS)
     expected = feed_jobs.users_table(spark, sf001)
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_score_stream_equals_batch_scoring(spark, sf001, landing_dir, tmp_path):
+    from ballotsense.operators import features, models as M
+    from ballotsense.plans import text_jobs
+
+    docs = text_jobs.presence_docs(spark, sf001).cache()
+    voters = [M.presence_nb_model(docs), M.multinomial_nb_model(docs),
+              M.bernoulli_nb_model(docs)]
+    stop = text_jobs.english_stop_words(spark, sf001)
+    rules = filters.load_rules(read_table(spark, sf001, "filter_rules"))
+    collect = str(tmp_path / "collect")
+    archive = SJ.collect_keyword_posts(spark, _landing(landing_dir), rules, collect)
+    got = SJ.score_archive_stream(spark, f"{collect}/archive", voters, stop, False,
+                                  str(tmp_path / "score"))
+    feats = features.presence_features(features.featurize(archive.select("id", "text"), stop))
+    _, sentiment, confidence = M.vote([m.name for m in voters])
+    expected = M.score_models(feats, voters, key="id").select(
+        "id", sentiment.alias("sentiment"), confidence.alias("confidence"))
+    assert sorted(got.collect()) == sorted(expected.collect())
+    again = SJ.score_archive_stream(spark, f"{collect}/archive", voters, stop, False,
+                                    str(tmp_path / "score"))
+    assert again.count() == got.count()
