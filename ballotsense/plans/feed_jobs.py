@@ -139,7 +139,8 @@ def search_posts(spark: SparkSession, folder: str) -> DataFrame:
     """English posts with 'vantor' from 2026-11-03 (inclusive) to 2026-11-05 (exclusive)."""
     return archive.search_posts(
         posts(spark, folder), words="vantor", lang="en",
-        since=dt.datetime(2026, 11, 3), until=dt.datetime(2026, 11, 5))
+        since=dt.datetime(2026, 11, 3, tzinfo=dt.timezone.utc),
+        until=dt.datetime(2026, 11, 5, tzinfo=dt.timezone.utc))
 
 
 def find_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +269,8 @@ def daily_keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
     english = posts(spark, folder).filter(F.col("lang") == "en")
     matches = filters.keyword_matches(english, _rules(spark, folder))
-    labelled = (matches.join(english.select("id", F.to_date("created_at").alias("day")), "id")
+    labelled = (matches.join(english.select("id", feed.utc_date(F.col("created_at")).alias("day")),
+                             "id")
                 .join(_post_sentiment(spark, folder, english), "id"))
     return reports.sentiment_counts(labelled, ["day", "phrase"]).select(
         "day", "phrase", "sentiment", "posts")

@@ -95,6 +95,11 @@ def parse_post_time(text: Column) -> Column:
     return F.try_to_timestamp(F.substring(text, 5, 1 << 20), F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def _source_parts(source: Column) -> tuple[Column, Column]:
     anchor = source.contains("<")
     name = F.when(anchor, F.regexp_extract(source, r">([^<]*)<", 1)).otherwise(source)
