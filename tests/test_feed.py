@@ -174,3 +174,23 @@ def test_within_boxes_rejects_three_numbers(spark, sf001):
     for h in hits:
         w, s, e, n = boxes[h.rule_id]
         assert w <= h.lon <= e and s <= h.lat <= n
+
+
+def test_search_conditions(spark):
+    import datetime as dt
+
+    # Made-up posts around a point, with reply targets and apps.
+    rows = [(5, dt.datetime(2026, 11, 3, 1), "Vantor rally", "en", 1, 40.0, -75.0, None, "web"),
+            (6, dt.datetime(2026, 11, 4, 1), "vantor!", "en", 2, 40.5, -75.0, 5, "Phone"),
+            (7, dt.datetime(2026, 11, 5, 0), "Vantor", "en", 1, 40.0, -75.0, None, "web"),
+            (8, dt.datetime(2026, 11, 3, 2), "Vantor", "fr", 1, None, None, 5, "web")]
+    posts = spark.createDataFrame(rows, "id long, created_at timestamp, text string, "
+                                  "lang string, author_id long, lat double, lon double, "
+                                  "in_reply_to_status_id long, source string")
+    since, until = dt.datetime(2026, 11, 3), dt.datetime(2026, 11, 5)
+    hits = archive.search_posts(posts, words="vantor", lang="en", since=since, until=until)
+    assert [(r.id, r.rank) for r in hits.orderBy("rank").collect()] == [(6, 1), (5, 2)]
+    near = archive.search_posts(posts, geocode=(40.0, -75.0, 10.0))
+    assert sorted(r.id for r in near.collect()) == [5, 7]
+    replies = archive.search_posts(posts, reply_to=5, source="web")
+    assert [r.id for r in replies.collect()] == [8]
