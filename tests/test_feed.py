@@ -42,12 +42,12 @@ def test_keep_alive_lines_skipped(spark):
 
 
 def test_post_fields(spark):
-    msg = ('{"created_at":"Wed Nov 09 07:30:00 +0000 2016","id":5,"text":"TRUMP wins",'
+    msg = ('{"created_at":"Wed Nov 09 07:30:00 +0000 2016","id":5,"text":"VANTOR wins",'
            '"in_reply_to_status_id":null,"source":"<a href=\\"https://example.com/app\\">Phone</a>",'
            '"user":{"id":9,"screen_name":"a","following":"true"},"lang":"en",'
            '"place":{"id":"p1","bounding_box":{"coordinates":[[[-75,40],[-73,40],[-73,41],[-75,41]]]}},'
            '"entities":{"hashtags":[{"text":"X"},{"text":"y"}]}}')
-    web = ('{"created_at":"Wed Nov 09 07:30:00 +0000 2016","id":6,"text":"#Trump",'
+    web = ('{"created_at":"Wed Nov 09 07:30:00 +0000 2016","id":6,"text":"#Vantor",'
            '"in_reply_to_status_id":1,"source":"web","user":{"id":9,"following":true},'
            '"place":{"id":"p2","bounding_box":null}}')
     posts = P.full_posts(_lines(spark, [msg, web, msg])).orderBy("id").collect()

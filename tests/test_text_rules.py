@@ -15,7 +15,7 @@ PORTER_CASES = {
     "sized": "size", "hopping": "hop", "tanned": "tan", "falling": "fall", "hissing": "hiss",
     "fizzed": "fizz", "failing": "fail", "filing": "file", "happy": "happi", "sky": "sky",
     "relational": "relat", "rational": "ration", "generalizations": "gener",
-    "oscillators": "oscil", "running": "run", "was": "wa", "hilary": "hilari",
+    "oscillators": "oscil", "running": "run", "was": "wa", "merry": "merri",
     "formaliti": "formal", "sensibiliti": "sensibl", "triplicate": "triplic",
     "goodness": "good", "revival": "reviv", "adjustment": "adjust", "adoption": "adopt",
     "controll": "control", "roll": "roll", "cease": "ceas", "god": "god",
@@ -39,9 +39,9 @@ def test_murmur_matches_spark_hashing_tf(spark):
 
 
 def test_word_tokens_cases(spark):
-    df = spark.createDataFrame([("looove! good élan 100% Hillary don't (wow)",)], "text string")
+    df = spark.createDataFrame([("looove! good élan 100% Kellamm don't (wow)",)], "text string")
     plain = df.select(T.word_tokens(F.col("text")).alias("t")).first().t
-    assert plain == ["love", "god", "Hilary", "don't"]
+    assert plain == ["love", "god", "Kelam", "don't"]
     digits = df.select(T.word_tokens(F.col("text"), allow_digits=True).alias("t")).first().t
     assert "10%" in digits
 
