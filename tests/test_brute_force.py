@@ -62,3 +62,44 @@ def test_hashed_counts_match_python(spark, sf001):
     got = {(r.line_id, r.bucket): r["count"]
            for r in text_jobs.hashed_term_counts(spark, sf001).collect()}
     assert got == expected
+
+
+def test_keyword_sentiment_counts_match_python(spark, sf001):
+    import math
+
+    from ballotsense.operators import filters
+    from ballotsense.plans import feed_jobs
+    from ballotsense.sources.tables import read_table
+
+    stop = set(text_jobs.english_stop_words(spark, sf001))
+    corpus = text_jobs.read_class_corpus(spark, sf001).toPandas()
+    n = {0.0: 0, 1.0: 0}
+    d: dict[str, dict[float, int]] = {}
+    for text, label in zip(corpus.text, corpus.label):
+        n[label] += 1
+        for t in set(_python_terms(text, stop)):
+            d.setdefault(t, {0.0: 0, 1.0: 0})[label] += 1
+    total = n[0.0] + n[1.0]
+
+    def predict(text):
+        s = {c: math.log((n[c] + 0.5) / (total + 1)) for c in (0.0, 1.0)}
+        for t in set(_python_terms(text, stop)):
+            if t in d:
+                for c in (0.0, 1.0):
+                    s[c] += math.log((d[t][c] + 0.5) / (n[c] + 1))
+        return "pos" if s[1.0] > s[0.0] else "neg"
+
+    rules = filters.load_rules(read_table(spark, sf001, "filter_rules"))
+    posts = feed_jobs.posts(spark, sf001).filter("lang = 'en'").select("id", "text").toPandas()
+    import regex
+
+    expected: dict[tuple, set] = {}
+    for pid, text in zip(posts.id, posts.text):
+        toks = set(regex.findall(r"[\p{L}\p{N}_]+", (text or "").lower()))
+        sentiment = predict(text or "")
+        for _, phrase, ptoks in rules.phrases:
+            if ptoks and all(t in toks for t in ptoks):
+                expected.setdefault((phrase, sentiment), set()).add(pid)
+    got = {(r.phrase, r.sentiment): r.posts
+           for r in feed_jobs.keyword_sentiment_counts(spark, sf001).collect()}
+    assert got == {k: len(v) for k, v in expected.items()}

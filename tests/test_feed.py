@@ -37,11 +37,13 @@ def test_routing_cases(spark):
 
 
 def test_keep_alive_lines_skipped(spark):
+    # Made-up landing lines.
     df = _lines(spark, ["", "   ", "\r", "123", " 42 ", '{"a":1}'])
     assert [r.raw for r in feed.keep_message_lines(df).collect()] == ['{"a":1}']
 
 
 def test_post_fields(spark):
+    # Made-up post messages.
     msg = ('{"created_at":"Wed Nov 09 07:30:00 +0000 2016","id":5,"text":"VANTOR wins",'
            '"in_reply_to_status_id":null,"source":"<a href=\\"https://example.com/app\\">Phone</a>",'
            '"user":{"id":9,"screen_name":"a","following":"true"},"lang":"en",'
@@ -65,6 +67,7 @@ def test_post_fields(spark):
 def test_keyword_rule_cases(spark):
     rules = filters.Rules([(1, "Vantor", ["vantor"]), (2, "debate night", ["debate", "night"])],
                           [], [], [], [], None)
+    # Made-up post texts.
     texts = ["VANTOR wins", "#Vantor", "Vantor's", "vantorism", "@vantorfan",
              "night of the DEBATE", "debate"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")

@@ -23,6 +23,7 @@ def test_labelled_files_with_spaces_in_names(spark, tmp_path):
 
 
 def test_class_files_keep_duplicates_and_carriage_returns(spark, tmp_path):
+    # Made-up class files.
     pos, neg = tmp_path / "positive.txt", tmp_path / "negative.txt"
     pos.write_text("good film\ngood film\n\n")
     neg.write_text("awful\r\n   \n")
@@ -34,6 +35,7 @@ def test_class_files_keep_duplicates_and_carriage_returns(spark, tmp_path):
 def test_landing_text_matches_feed_columns(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
+    # A made-up landed file: one notice, a keep-alive and a length prefix.
     (folder / "a.jsonl").write_text('{"delete":{"status":{"id":1,"user_id":2}}}\n\n123\n')
     lines = files.read_landing_text(spark, str(folder))
     assert lines.columns == ["line_id", "received_at", "source_file", "raw"]
