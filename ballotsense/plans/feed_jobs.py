@@ -225,25 +225,28 @@ def top_authors_per_keyword(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_authors_per_keyword(mp, P.users_table(fp), 10)
 
 
-def _post_sentiment(spark, folder, p):
+def _with_sentiment(spark, folder, p):
+    """``p`` with a ``prediction`` column from presence naive Bayes trained on the class
+    corpus; scoring is narrow (broadcast weights), so no join back is needed."""
     from ..operators import models as M
     from . import model_jobs as MJ
     from . import text_jobs as TJ
 
     model = M.presence_nb_model(MJ.presence(spark, folder))
-    feats = MJ.score_features(p.select("id", "text"), TJ.english_stop_words(spark, folder),
-                              text_col="text")
-    return M.score_models(feats, [model], key="id").select(
-        "id", F.col("presence_nb").alias("prediction"))
+    feats = MJ.score_features(p, TJ.english_stop_words(spark, folder), text_col="text")
+    return M.score_models(feats, [model], key="id").withColumn(
+        "prediction", F.col("presence_nb"))
 
 
 def keyword_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative English posts per tracked phrase (presence naive Bayes)."""
     from ..operators import reports
 
-    english = posts(spark, folder).filter(F.col("lang") == "en")
-    matches = filters.keyword_matches(english, _rules(spark, folder))
-    labelled = matches.join(_post_sentiment(spark, folder, english), "id")
+    english = posts(spark, folder).filter(F.col("lang") == "en").select("id", "text")
+    scored = _with_sentiment(spark, folder, english)
+    labelled = scored.select("id", "prediction", F.explode(
+        filters.matched_phrases(F.col("text"), _rules(spark, folder))).alias("m")
+    ).select("id", "prediction", "m.phrase")
     return reports.sentiment_counts(labelled, ["phrase"]).select("phrase", "sentiment", "posts")
 
 
@@ -257,8 +260,8 @@ def sentiment_by_country(spark: SparkSession, folder: str) -> DataFrame:
                .filter(F.size(filters.matched_phrases(F.col("text"), rules)) > 0)
                .select(*P.POST_COLUMNS))
     places = P.places_table(fp).select("place_id", "country_code")
-    labelled = (tracked.join(places, "place_id")
-                .join(_post_sentiment(spark, folder, tracked), "id"))
+    labelled = _with_sentiment(spark, folder, tracked.select("id", "text", "place_id")).join(
+        places, "place_id")
     return reports.sentiment_counts(labelled, ["country_code"]).select(
         "country_code", "sentiment", "posts")
 
@@ -267,11 +270,12 @@ def daily_keyword_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative English posts per day (of the post) and tracked phrase."""
     from ..operators import reports
 
-    english = posts(spark, folder).filter(F.col("lang") == "en")
-    matches = filters.keyword_matches(english, _rules(spark, folder))
-    labelled = (matches.join(english.select("id", feed.utc_date(F.col("created_at")).alias("day")),
-                             "id")
-                .join(_post_sentiment(spark, folder, english), "id"))
+    english = posts(spark, folder).filter(F.col("lang") == "en").select(
+        "id", "text", feed.utc_date(F.col("created_at")).alias("day"))
+    scored = _with_sentiment(spark, folder, english)
+    labelled = scored.select("id", "day", "prediction", F.explode(
+        filters.matched_phrases(F.col("text"), _rules(spark, folder))).alias("m")
+    ).select("id", "day", "prediction", "m.phrase")
     return reports.sentiment_counts(labelled, ["day", "phrase"]).select(
         "day", "phrase", "sentiment", "posts")
 
