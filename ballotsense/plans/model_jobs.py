@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import session
 from ..operators import cleaning, corpus, evaluation, features, hashed_nb, models as M
 from ..sources.tables import read_table
+from ..sources.verdicts import read_verdicts, write_verdicts
 from . import text_jobs as TJ
 
 VOTERS = ["presence_nb", "linear_svc", "multinomial_nb", "bernoulli_nb", "logistic"]
@@ -231,14 +232,8 @@ def score_candidate_files(spark: SparkSession, folder: str) -> DataFrame:
     voters = load_models(spark, out, VOTERS)
     verdicts = _verdicts(spark, folder, voters).select(
         "target", "line_id", F.col("value").alias("text"), "sentiment", "confidence")
-    (verdicts.write.mode("overwrite").partitionBy("target")
-     .option("quoteAll", True).option("escape", '"').option("header", True)
-     .csv(f"{out}/verdicts"))
-    back = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .schema("line_id bigint, text string, sentiment string, confidence double, "
-                    "target string").csv(f"{out}/verdicts"))
-    return back.select("target", "line_id", F.coalesce("text", F.lit("")).alias("text"),
-                       "sentiment", "confidence")
+    write_verdicts(verdicts, f"{out}/verdicts")
+    return read_verdicts(spark, f"{out}/verdicts")
 
 
 def dataset_round_trip(spark: SparkSession, folder: str) -> DataFrame:

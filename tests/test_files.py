@@ -54,3 +54,26 @@ def test_export_class_corpus_round_trip(spark, sf001, tmp_path):
         back = spark.read.option("lineSep", "\n").text(os.path.join(out, f"polarity={polarity}"))
         expected = sorted(r.text for r in rows.filter(F.col("polarity") == polarity).collect())
         assert sorted(r.value for r in back.collect()) == expected
+
+
+def test_verdict_csv_round_trip(spark, tmp_path):
+    from ballotsense.sources.verdicts import read_verdicts, write_verdicts
+
+    # Made-up texts with quotes, commas, an empty text and a line break.
+    rows = [("vantor.txt", 1, 'he said "great", then left', "pos", 0.8),
+            ("vantor.txt", 2, "", "neg", 0.6),
+            ("kellam.txt", 3, "two\nlines, one text", "neg", 1.0),
+            ("kellam.txt", 4, '""', "pos", 1.0)]
+    df = spark.createDataFrame(rows, "target string, line_id long, text string, "
+                                     "sentiment string, confidence double")
+    out = str(tmp_path / "verdicts")
+    write_verdicts(df, out)
+    assert sorted(tuple(r) for r in read_verdicts(spark, out).collect()) == sorted(rows)
+    import csv
+
+    records = []
+    for f in (tmp_path / "verdicts").rglob("*.csv"):
+        text = f.read_text()
+        assert text.startswith('"')
+        records += list(csv.reader(text.splitlines(keepends=True)))[1:]
+    assert sorted((int(r[0]), r[1]) for r in records) == sorted((r[1], r[2]) for r in rows)
