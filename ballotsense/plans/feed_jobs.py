@@ -351,6 +351,7 @@ kept AS (
            TRY_CAST(json_extract_string(raw, '$.coordinates.coordinates[0]') AS DOUBLE) AS lon,
            TRY_CAST(json_extract_string(raw, '$.coordinates.coordinates[1]') AS DOUBLE) AS lat,
            json_extract_string(raw, '$.place.id') AS place_id,
+           json_extract(raw, '$.place') AS place,
            coalesce(json_extract_string(raw, '$.entities.hashtags[*].text'), []) AS hashtags
     FROM status
 ), posts AS (
@@ -361,7 +362,7 @@ kept AS (
            CASE WHEN contains(src, '<')
                 THEN nullif(regexp_extract(src, 'href\s*=\s*"([^"]*)', 1), '') END
                AS source_url,
-           lon, lat, place_id, hashtags, is_repost, original_author_id
+           lon, lat, place_id, place, hashtags, is_repost, original_author_id
     FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_id) AS rn
           FROM parsed WHERE id IS NOT NULL)
     WHERE rn = 1
@@ -673,3 +674,32 @@ FROM (SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY posts DESC, auth
 LEFT JOIN users u ON u.user_id = r.author_id
 WHERE r.rank <= 10
 """
+
+PLACES_TABLE_SQL = "WITH " + _POSTS_CTE + r""",
+occ AS (
+    SELECT id, place_id,
+           json_extract_string(place, '$.name') AS name,
+           json_extract_string(place, '$.full_name') AS full_name,
+           json_extract_string(place, '$.country_code') AS country_code,
+           json_extract_string(place, '$.place_type') AS place_type,
+           TRY_CAST(json_extract_string(place, '$.bounding_box.coordinates[0][0][0]') AS DOUBLE) AS sw_lon,
+           TRY_CAST(json_extract_string(place, '$.bounding_box.coordinates[0][0][1]') AS DOUBLE) AS sw_lat,
+           TRY_CAST(json_extract_string(place, '$.bounding_box.coordinates[0][2][0]') AS DOUBLE) AS ne_lon,
+           TRY_CAST(json_extract_string(place, '$.bounding_box.coordinates[0][2][1]') AS DOUBLE) AS ne_lat,
+           coalesce(json_extract_string(place, '$.contained_within[*].id'), []) AS parents
+    FROM posts WHERE place_id IS NOT NULL
+), parents AS (
+    SELECT place_id, list_sort(list(DISTINCT p)) AS parent_ids
+    FROM (SELECT place_id, unnest(parents) AS p FROM occ) WHERE p IS NOT NULL
+    GROUP BY place_id
+)
+SELECT o.place_id, max(name) AS name, max(full_name) AS full_name,
+       max(country_code) AS country_code, max(place_type) AS place_type,
+       max(sw_lon) FILTER (WHERE sw_lon IS NOT NULL) AS sw_lon,
+       max(sw_lat) FILTER (WHERE sw_lon IS NOT NULL) AS sw_lat,
+       max(ne_lon) FILTER (WHERE sw_lon IS NOT NULL) AS ne_lon,
+       max(ne_lat) FILTER (WHERE sw_lon IS NOT NULL) AS ne_lat,
+       coalesce(any_value(p.parent_ids), []) AS parent_ids, count(*) AS posts
+FROM occ o LEFT JOIN parents p ON o.place_id = p.place_id
+GROUP BY o.place_id
+"""
