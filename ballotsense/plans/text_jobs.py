@@ -288,3 +288,16 @@ SELECT n.line_id, coalesce(string_agg(coalesce(k.lemma, k.word), ' ' ORDER BY k.
        AS lemm_text
 FROM noise n LEFT JOIN kept k ON n.line_id = k.line_id GROUP BY n.line_id
 """
+
+SPLIT_WORDS_SQL = "WITH docs AS (" + LABELLED_ROWS_SQL + r"""),
+stripped AS (
+    SELECT line_id, label, text,
+           regexp_replace(lower(text), '[ \t\n\r\f\x0B]+$', '') AS body
+    FROM docs
+)
+SELECT line_id, label,
+       CASE WHEN text = '' THEN ['']
+            WHEN body = '' THEN CAST([] AS VARCHAR[])
+            ELSE regexp_split_to_array(body, '[ \t\n\r\f\x0B]') END AS words
+FROM stripped
+"""
