@@ -68,17 +68,15 @@ def kept_lines(text: Column, kept: Column) -> Column:
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` reduced to its kept lines, and the columns n_lines and n_dropped."""
-    kept = line_bitmaps(spark, docs).withColumnRenamed("doc_id", "kept_doc_id")
-    joined = docs.join(kept, docs["doc_id"] == kept["kept_doc_id"], "left")
-    parts = joined.withColumn("kept", kept_lines(F.col("text"), F.col("kept")))
-    return (parts.withColumn("n_lines", F.size(lines_of(F.col("text"))).cast("long"))
-            .withColumn("n_dropped", F.col("n_lines") - F.size("kept"))
-            .withColumn("text", F.array_join("kept", "\n")).drop("kept", "kept_doc_id"))
+    """(doc_id, text, n_lines, n_dropped): every text reduced to the lines that stay."""
+    texts = docs.select("doc_id", "text")
+    kept = texts.join(line_bitmaps(spark, texts), "doc_id", "left").select(
+        "doc_id", F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"), kept_lines(F.col("text"), F.col("kept")).alias("lines"))
+    return kept.select("doc_id", F.array_join("lines", "\n").alias("text"), "n_lines",
+                       (F.col("n_lines") - F.size("lines")).alias("n_dropped"))
 
 
 def deduplicated_line_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts and a digest of the remaining text of all documents."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return dedup_lines(spark, docs).select(
+    return dedup_lines(spark, read_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
