@@ -13,8 +13,12 @@ import sys
 import unicodedata
 from array import array
 from functools import lru_cache
+from string import punctuation
 
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_000_000
+#: Texts with these are not put in lower case beforehand: special tokens, and letters whose
+#: lower case depends on their neighbours.
+CASE_MATTERS = ("<|", "Σ", "İ")
 WHITE_RUN = re.compile(r"\s\s")
 
 
@@ -40,15 +44,16 @@ class WordMemo(dict):
     """word -> its ids as little-endian unsigned 32-bit integers; unknown words are encoded.
 
     ``prefix`` is text that precedes every word in its place (a space, or nothing).
-    A plain word's BPE runs directly on the library's model; anything with unusual
-    characters goes through the whole tokenizer.
+    A plain word's BPE runs directly on the library's model, and up to four marks after it
+    are a token run of their own; anything else goes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer, prefix: str = "", lower: bool = False):
         super().__init__()
         self.tokenizer, self.model, self.prefix, self.lower = tokenizer, tokenizer.model, prefix, lower
         self.symbols = byte_symbols()
-        self.ends = {p: self.whole(p) for p in ",."}
+        self.mark = prefix.translate(self.symbols)
+        self.ends: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -63,12 +68,17 @@ class WordMemo(dict):
             elif plain != word:
                 ids = self[plain]
             else:
-                text = (self.prefix + word).encode().decode("latin-1").translate(self.symbols)
+                text = self.mark + (word if word.isascii() else word.encode().decode("latin-1").translate(self.symbols))
                 ids = pack_ids([t.id for t in self.model.tokenize(text)])
-        elif word[-1:] in self.ends and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.ends[word[-1]]
         else:
-            ids = self.whole(self.prefix + word)
+            core = word.rstrip(punctuation)
+            end = word[len(core) :]
+            if end and core.isalpha() and len(end) <= 4:
+                if end not in self.ends:
+                    self.ends[end] = self.whole(end)
+                ids = self[core] + self.ends[end]
+            else:
+                ids = self.whole(self.prefix + word)
         self[word] = ids
         return ids
 
@@ -97,6 +107,8 @@ class SpacelessEncoder:
         memo = self.memo
         if "" not in memo:
             memo[""] = b""
+        if not any(x in text for x in CASE_MATTERS) and unicodedata.is_normalized("NFC", text):
+            text = text.lower()
         return b"".join(map(memo.__getitem__, text.replace("\n", " ").split(" ")))
 
 

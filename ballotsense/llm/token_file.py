@@ -140,30 +140,22 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(ids: np.ndarray, lengths: np.ndarray):
+    """Encodes documents, with the part's number and the ids before each within its part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = Code(ids, lengths)
+        code, part, before = Code(ids, lengths), TaskContext.get().partitionId(), 0
         for batch in batches:
             tokens = [np.frombuffer(x.as_buffer(), "<u2") for x in batch.column("ids")]
             packed = [code.encode(t) for t in tokens]
+            n = np.array([len(t) for t in tokens], np.int64)
+            starts = before + np.cumsum(n) - n
+            before += int(n.sum())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(t) for t in tokens], pa.int64()),
-                 pa.array([o for _, o in packed], pa.list_(pa.int64())), pa.array([p for p, _ in packed], pa.binary())],
-                ["doc_id", "n_tokens", "offsets", "payload"])
+                [batch.column("doc_id"), pa.array(n), pa.array([o for _, o in packed], pa.list_(pa.int64())),
+                 pa.array([p for p, _ in packed], pa.binary()), pa.array(np.full(len(n), part, np.int32)), pa.array(starts)],
+                ["doc_id", "n_tokens", "offsets", "payload", "part", "part_start"])
     return run
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds the part's number and the ids before each document within its part."""
-    part, before = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        n = batch.column("n_tokens").to_numpy()
-        starts = before + np.cumsum(n) - n
-        before += int(n.sum())
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(np.full(len(n), part, np.int32)), pa.array(starts, pa.int64())],
-            [*batch.schema.names, "part", "part_start"])
-
-
 def write_token_file(spark: SparkSession, docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode every whole text, end it with ``end_id`` and write the token file at ``path``.
 
@@ -180,10 +172,8 @@ def write_token_file(spark: SparkSession, docs: DataFrame, path: str, tokenizer:
     ids, lengths = counts["token_id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64))
     spark.createDataFrame(
         [(int(i), int(b)) for i, b in zip(ids, lengths)], "token_id long, bits int").coalesce(1).write.parquet(f"{path}/code")
-    columns = "doc_id long, n_tokens long, offsets array<long>, payload binary"
-    (tokens.mapInArrow(_packed(ids, lengths), columns)
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_numbered, f"{columns}, part int, part_start long")
+    (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(_packed(ids, lengths), "doc_id long, n_tokens long, offsets array<long>, payload binary, part int, part_start long")
      .write.option("compression", "uncompressed").parquet(f"{path}/documents"))
 
 
