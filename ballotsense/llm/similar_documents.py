@@ -31,7 +31,7 @@ from ballotsense.sources.tables import read_table
 
 WORDS, SIMILAR = 5, 0.8
 TREES, DEPTH, RECALL = 12, 6, 0.99
-BLOCK = 1000
+BLOCK = 300
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
