@@ -57,9 +57,9 @@ def collect_features(sample: DataFrame, label_type: str, extra=nothing_more) ->
 
     ``extra`` gives further features of a text, after those of its trigrams.
     """
-    rows = sample.mapInArrow(_features(extra), f"label {label_type}, features binary").toPandas()
-    x = np.frombuffer(b"".join(rows["features"]), np.float32)
-    return rows["label"].to_numpy(), x.reshape(len(rows), -1)
+    rows = sample.mapInArrow(_features(extra), f"label {label_type}, features binary").toArrow()
+    x = np.stack([np.frombuffer(f.as_buffer(), np.float32) for f in rows.column("features")])
+    return np.array(rows.column("label").to_pylist()), x
 
 
 def fit_margin(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, penalty: float = 1e-3,
@@ -73,7 +73,9 @@ def fit_margin(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, p
     sides = [weight[y > 0].sum(), weight[y < 0].sum()]
     weight = (weight / np.where(y > 0, *np.maximum(sides, 1e-9)) / 2).astype(np.float32)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
-    z = np.hstack([(x - mean) / spread, np.ones((len(x), 1))]).astype(np.float32)
+    z = np.ones((len(x), x.shape[1] + 1), np.float32)
+    np.subtract(x, mean, out=z[:, :-1])
+    z[:, :-1] /= spread
     v = np.ones(z.shape[1], np.float32)
     for _ in range(20):
         v = z.T @ (weight * (z @ v))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ballotsense.llm.hashed_ngrams import BUCKETS, collect_features, fit_margin, score
 from ballotsense.sources.tables import read_table
 
-SAMPLE = 4000
+SAMPLE = 2400
 UNKNOWN = "und"
 #: Families of closely related languages (ISO 639-1); any other language stands alone.
 FAMILIES = {

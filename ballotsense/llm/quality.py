@@ -20,7 +20,7 @@ from ballotsense.llm.hashed_ngrams import BUCKETS, collect_features, fit_margin,
 from ballotsense.session import run_dir
 from ballotsense.sources.tables import read_table
 
-SAMPLE = 4000
+SAMPLE = 2400
 GOOD, BAD, NONE = 1, 0, 2
 FALSE_ALARMS = 0.02
 KINDS = ("upper", "lower", "digit", "mark", "symbol", "space", "line")

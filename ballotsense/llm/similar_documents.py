@@ -30,7 +30,7 @@ from ballotsense.session import run_dir
 from ballotsense.sources.tables import read_table
 
 WORDS, SIMILAR = 5, 0.8
-TREES, DEPTH, RECALL = 12, 6, 0.99
+TREES, DEPTH, RECALL = 16, 5, 0.999
 BLOCK = 300
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
