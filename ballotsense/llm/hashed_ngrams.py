@@ -11,7 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 BUCKETS = 4096
 SLICE = 1 << 20
@@ -39,6 +40,18 @@ def score(text: bytes, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
     return total / max(1, n) + bias
 
 
+def hashed_sample(rows: DataFrame, group: str, n: int) -> DataFrame:
+    """Up to ``n`` rows of each group, chosen by a hash of doc_id.
+
+    Large groups are first thinned out in 64 parts, so no task orders a whole group.
+    """
+    order = F.xxhash64("doc_id")
+    for parts in ((group, F.pmod(order, F.lit(64))), (group,)):
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy(order, "doc_id"))
+        rows = rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+    return rows
+
+
 def _features(extra):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,10 +13,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotsense.llm.hashed_ngrams import BUCKETS, collect_features, fit_margin, score
+from ballotsense.llm.hashed_ngrams import BUCKETS, collect_features, fit_margin, hashed_sample, score
 from ballotsense.sources.tables import read_table
 
 SAMPLE = 2400
@@ -84,9 +84,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel |
     known = rows.agg(F.count_distinct("lang")).first()[0]
     if not known:
         return None
-    drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "lang").withColumn("n", F.row_number().over(drawn))
-              .where(F.col("n") <= max(1, sample // known)).select("doc_id"))
+    chosen = hashed_sample(rows.select("doc_id", "lang"), "lang", max(1, sample // known)).select("doc_id")
     # At most ``sample`` ids.
     picked = rows.join(F.broadcast(chosen), "doc_id", "left_semi")
     langs, x = collect_features(picked.select(F.col("lang").alias("label"), F.lower("text").alias("text")), "string")

@@ -13,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotsense.llm.hashed_ngrams import BUCKETS, collect_features, fit_margin, score
+from ballotsense.llm.hashed_ngrams import BUCKETS, collect_features, fit_margin, hashed_sample, score
 from ballotsense.session import run_dir
 from ballotsense.sources.tables import read_table
 
@@ -152,9 +152,8 @@ def fit_quality(spark: SparkSession, docs: DataFrame, sample: int = SAMPLE) -> Q
     codes = found["votes"].to_numpy(np.int64)
     posterior = estimate(codes, found["count"].to_numpy(np.float64))
     table = spark.createDataFrame([(int(c), float(p)) for c, p in zip(codes, posterior)], "votes long, label double")
-    drawn = Window.partitionBy(F.col("label") > 0.5).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (voted.join(F.broadcast(table), "votes").withColumn("n", F.row_number().over(drawn))
-              .where(F.col("n") <= sample // 2).select("doc_id", "label"))
+    leaning = voted.join(F.broadcast(table), "votes").select("doc_id", "label", (F.col("label") > 0.5).alias("good"))
+    chosen = hashed_sample(leaning, "good", sample // 2).drop("good")
     picked = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     labels, x = collect_features(picked.select("label", "text"), "double", vote_features)
     return QualityModel(x, labels.astype(np.float64))
