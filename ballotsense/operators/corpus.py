@@ -64,7 +64,7 @@ def conflicting_labels(docs: DataFrame) -> DataFrame:
 
 def read_class_corpus(lines: DataFrame) -> DataFrame:
     """Class-file lines as documents: one trailing CR removed, blank lines dropped."""
-    text = F.regexp_replace(F.col("value"), "\r$", "")
+    text = F.regexp_replace(F.col("value"), r"\r\z", "")
     return (lines.select("line_id", text.alias("text"),
                          F.when(F.col("polarity") == "pos", 1.0)
                          .when(F.col("polarity") == "neg", 0.0).alias("label"))

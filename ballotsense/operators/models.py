@@ -435,6 +435,8 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, memory: int = 10,
         x, f, g = x_new, f_new, g_new
         if done:
             break
+    else:
+        raise RuntimeError(f"no convergence within {max_iter} steps")
     return x, f
 
 

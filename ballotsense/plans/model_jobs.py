@@ -39,12 +39,7 @@ def split_presence(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return (joined.filter(F.col("part") == "train"), joined.filter(F.col("part") == "test"))
 
 
-# Iteration budget of the squared-hinge solver when it only has to vote or classify;
-# the coefficient query solves to full precision.
-ENSEMBLE_SVC_ITERATIONS = 60
-
-
-def fit_model(name: str, docs: DataFrame, precise: bool = False) -> M.LinearModel:
+def fit_model(name: str, docs: DataFrame) -> M.LinearModel:
     if name == "presence_nb":
         return M.presence_nb_model(docs)
     if name == "multinomial_nb":
@@ -54,9 +49,7 @@ def fit_model(name: str, docs: DataFrame, precise: bool = False) -> M.LinearMode
     if name == "logistic":
         return M.fit_logistic(M.vectorise(docs))
     if name == "linear_svc":
-        if precise:
-            return M.fit_squared_hinge_svc(docs)
-        return M.fit_squared_hinge_svc(docs, max_iter=ENSEMBLE_SVC_ITERATIONS)
+        return M.fit_squared_hinge_svc(docs)
     if name == "sgd":
         return M.fit_sgd_hinge(docs)
     raise ValueError(name)
@@ -100,7 +93,7 @@ def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_linear_svc(spark: SparkSession, folder: str) -> DataFrame:
     """Squared-hinge linear SVC coefficients on the whole corpus."""
-    return M.coefficient_table(fit_model("linear_svc", presence(spark, folder), precise=True))
+    return M.coefficient_table(fit_model("linear_svc", presence(spark, folder)))
 
 
 def fit_sgd_svm(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,8 +324,13 @@ def _hashed_split(spark, folder):
 
 
 def tune_smoothing(spark: SparkSession, folder: str) -> DataFrame:
-    """Four-fold cross-validated weighted F1 for smoothing 0.0 and 1.0."""
-    docs = _hashed_split(spark, folder).filter(F.col("part") == "train")
+    """Four-fold cross-validated weighted F1 for smoothing 0.0 and 1.0.
+
+    Rows are those of the raw corpus's training part, with their cleaned text.
+    """
+    train = TJ.split_per_class(spark, folder).filter(F.col("part") == "train")
+    cleaned = cleaned_shards(spark, folder).select("line_id", "text", "label")
+    docs = _hashed_docs(cleaned.join(train, "line_id", "left_semi")).cache()
     scores = hashed_nb.cross_validate(docs, [0.0, 1.0], folds=4, seed=7)
     best = max(scores.items(), key=lambda kv: (kv[1], kv[0]))[0]
     return spark.createDataFrame([(s, f, s == best) for s, f in sorted(scores.items())],

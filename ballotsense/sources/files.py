@@ -18,19 +18,19 @@ def _file_name() -> F.Column:
     return F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
 
 
-def _line_key(*cols) -> F.Column:
-    return F.xxhash64(*cols)
+def _line_key() -> F.Column:
+    """A number for each line: repeated lines of one file are different documents."""
+    return F.xxhash64(F.col("_metadata.file_path"), F.monotonically_increasing_id())
 
 
 def read_labelled_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Labelled shard files as (line_id, shard, value): one row per line.
 
-    ``line_id`` hashes the file path and the line, so identical lines of one file share
-    an id; the shard is the file's base name (spaces kept).
+    Every line has its own ``line_id``; the shard is the file's base name (spaces kept).
     """
     df = spark.read.option("lineSep", "\n").text(paths)
     return df.select(
-        _line_key(F.col("_metadata.file_path"), F.col("value")).alias("line_id"),
+        _line_key().alias("line_id"),
         _file_name().alias("shard"), "value")
 
 
@@ -40,7 +40,7 @@ def read_class_files(spark: SparkSession, positive: list[str] | str,
     def one(paths, polarity):
         df = spark.read.option("lineSep", "\n").text(paths)
         return df.select(
-            _line_key(F.col("_metadata.file_path"), F.col("value")).alias("line_id"),
+            _line_key().alias("line_id"),
             F.lit(polarity).alias("polarity"), "value")
 
     return one(positive, "pos").unionByName(one(negative, "neg"))
@@ -77,7 +77,7 @@ def _landing_columns(df: DataFrame) -> DataFrame:
     """(line_id, received_at, source_file, raw): the landing time is the file's
     modification time; a line landed twice in one file is a verbatim copy."""
     out = df.select(
-        _line_key(F.col("_metadata.file_path"), F.col("value")).alias("line_id"),
+        _line_key().alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("value").alias("raw"))

@@ -14,6 +14,7 @@ def write_verdicts(verdicts: DataFrame, path: str) -> None:
     (verdicts.select("target", "line_id", "text", "sentiment", "confidence")
      .write.mode("overwrite").partitionBy("target")
      .option("quoteAll", True).option("escape", '"').option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

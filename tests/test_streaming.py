@@ -92,3 +92,29 @@ def test_score_stream_equals_batch_scoring(spark, sf001, landing_dir, tmp_path):
     again = SJ.score_archive_stream(spark, f"{collect}/archive", voters, stop, False,
                                     str(tmp_path / "score"))
     assert again.count() == got.count()
+
+
+def test_streams_read_a_folder_of_part_files_and_may_find_nothing(spark, sf0001, tmp_path):
+    from ballotsense.operators import filters
+    from ballotsense.plans import stream_jobs
+    from ballotsense.sources.tables import read_table
+    from ballotsense.streaming import jobs
+
+    read_table(spark, sf0001, "feed_lines").repartition(4).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    parts = stream_jobs.route_counts_stream(spark, str(tmp_path)).collect()
+    assert sorted(parts) == sorted(stream_jobs.route_counts_stream(spark, sf0001).collect())
+    rules = filters.load_rules(spark.createDataFrame(
+        [(1, "track", "phrasethatneveroccurs")], "rule_id bigint, kind string, value string"))
+    landing = stream_jobs.landing(str(tmp_path))
+    assert jobs.collect_keyword_posts(spark, landing, rules, f"{tmp_path}/none").count() == 0
+    assert jobs.filter_by_rules(spark, landing, rules, f"{tmp_path}/none").count() == 0
+
+
+def test_verdict_files_keep_white_space(spark, tmp_path):
+    from ballotsense.sources.verdicts import read_verdicts, write_verdicts
+
+    texts = ["  leading", "trailing \t", "", 'a "quoted" word', "line\nbreak "]  # made up for this test
+    rows = [("t", i, text, "pos", 1.0) for i, text in enumerate(texts)]
+    write_verdicts(spark.createDataFrame(
+        rows, "target string, line_id bigint, text string, sentiment string, confidence double"), f"{tmp_path}/v")
+    assert [r.text for r in read_verdicts(spark, f"{tmp_path}/v").orderBy("line_id").collect()] == texts
