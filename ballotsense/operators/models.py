@@ -10,8 +10,8 @@ several models can be applied in one join and one aggregation.
 * Logistic regression uses Spark ML.
 * The squared-hinge support vector classifier, which Spark ML does not offer, is fitted by
   L-BFGS on the driver with the loss and gradient computed by a distributed job per step.
-* The SGD classifier takes averaged mini-batch subgradient steps on the hinge loss, each
-  mini-batch gradient being one distributed job over a seeded-hash sample of rows.
+* The SGD classifier takes subgradient steps on the hinge loss row by row within each
+  partition and averages the partitions' weights after every pass.
 """
 
 from __future__ import annotations

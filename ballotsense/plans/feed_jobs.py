@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import session
 from ..operators import archive, filters, posts as P
 from ..sources import feed, pages as PG
 from ..sources.tables import read_table
@@ -43,9 +44,19 @@ def route_messages(spark: SparkSession, folder: str) -> DataFrame:
     return P.line_kinds(_feed(spark, folder))
 
 
+def write_posts_table(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the typed posts to ``out/posts`` and return them.
+
+    Status lines whose id cannot be read go to ``out/quarantine`` with a reason.
+    """
+    P.unparsable_status_lines(_feed(spark, folder)).write.parquet(f"{out}/quarantine")
+    posts(spark, folder).write.parquet(f"{out}/posts")
+    return spark.read.parquet(f"{out}/posts")
+
+
 def posts_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed posts, one row per post id."""
-    return posts(spark, folder)
+    """Typed posts, one row per post id, stored in a new folder."""
+    return write_posts_table(spark, folder, session.run_dir(spark, "posts_table"))
 
 
 def users_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import session
 from ..operators import cleaning, corpus, features
 from ..sources.tables import read_table
 
@@ -25,11 +26,17 @@ def english_stop_words(spark: SparkSession, folder: str) -> list[str]:
     return stop_lists(spark, folder).get("en", [])
 
 
-def read_labelled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid labelled lines as typed rows."""
+def parse_labelled_shards(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Valid labelled lines as typed rows; rejected ones go to ``out/quarantine`` with shard and reason."""
+    corpus.rejected_labelled_lines(_lines(spark, folder)).write.parquet(f"{out}/quarantine")
     return labelled_docs(spark, folder)
 
 
+def read_labelled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid labelled lines as typed rows, with the quarantine in a new folder."""
+    return parse_labelled_shards(spark, folder, session.run_dir(spark, "labelled_shards"))
+
+
 def shard_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and rejected lines per shard and reason."""
     return corpus.shard_validation_report(_lines(spark, folder))

@@ -197,3 +197,23 @@ def test_search_conditions(spark):
     assert sorted(r.id for r in near.collect()) == [5, 7]
     replies = archive.search_posts(posts, reply_to=5, source="web")
     assert [r.id for r in replies.collect()] == [8]
+
+
+def test_rejected_lines_are_kept_with_their_reason(spark, sf0001, tmp_path):
+    from ballotsense.plans import text_jobs
+    from ballotsense.sources.tables import read_table
+
+    valid = text_jobs.parse_labelled_shards(spark, sf0001, f"{tmp_path}/shards").count()
+    rejected = spark.read.parquet(f"{tmp_path}/shards/quarantine")
+    assert valid + rejected.count() == read_table(spark, sf0001, "labelled_lines").count()
+    assert rejected.filter("shard IS NULL OR reason IS NULL").count() == 0
+
+    # Made up for this test: one status message whose id is not a number.
+    bad = '{"id": "x", "text": "t", "in_reply_to_status_id": null, "user": {"id": 1}}'
+    lines = read_table(spark, sf0001, "feed_lines").limit(50)
+    odd = spark.createDataFrame([(-1, None, "f", bad)], "line_id bigint, received_at timestamp, source_file string, raw string")
+    lines.unionByName(odd).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    from ballotsense.plans import feed_jobs
+    posts = feed_jobs.write_posts_table(spark, str(tmp_path), f"{tmp_path}/out")
+    assert posts.count() == posts.select("id").distinct().count() > 0
+    assert -1 in [r.line_id for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()]
