@@ -1,7 +1,7 @@
 """Token ids of whole texts by the ``tokenizers`` library, encoded once per distinct word.
 
 A pre-tokenizer never joins text across certain white space, so a text may be cut there
-and its words encoded alone. Each task keeps a bounded memo of words it has seen; only
+and its words encoded alone. Each Python process keeps a bounded memo of words it has seen; only
 new words reach the library. The ids equal those of encoding the whole text at once.
 """
 
@@ -136,3 +136,9 @@ class SpacedEncoder:
             first, *rest = line.split(" ")
             lines.append((self.first[first] if first else b"") + b"".join(map(self.next.__getitem__, rest)))
         return self.line_break.join(lines)
+
+
+@lru_cache(maxsize=1)
+def spaceless_encoder(source: str) -> SpacelessEncoder:
+    """One encoder for all tasks of a Python process, so that later tasks know the words of earlier ones."""
+    return SpacelessEncoder(source)

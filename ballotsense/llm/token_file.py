@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotsense.llm.library_tokens import SpacelessEncoder, tokenizer_json, tokenizer_path
+from ballotsense.llm.library_tokens import spaceless_encoder, tokenizer_json, tokenizer_path
 from ballotsense.session import run_dir
 from ballotsense.sources.tables import read_table
 
@@ -122,7 +122,7 @@ class Code:
 
 def _tokenized(source: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = SpacelessEncoder(source), end_id.to_bytes(4, "little")
+        encode, end = spaceless_encoder(source), end_id.to_bytes(4, "little")
         for batch in batches:
             ids = [np.frombuffer(encode(t or "") + end, "<u4").astype("<u2").tobytes()
                    for t in batch.column("text").to_pylist()]
@@ -133,8 +133,8 @@ def _tokenized(source: str, end_id: int):
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << 16, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            total += np.bincount(np.frombuffer(ids.as_buffer(), "<u2"), minlength=1 << 16)
+        ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u2")
+        total += np.bincount(ids, minlength=1 << 16)
     seen = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token_id", "n"])
 
