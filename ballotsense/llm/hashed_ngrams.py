@@ -43,12 +43,13 @@ def score(text: bytes, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
 def hashed_sample(rows: DataFrame, group: str, n: int) -> DataFrame:
     """Up to ``n`` rows of each group, chosen by a hash of doc_id.
 
-    Large groups are first thinned out in 64 parts, so no task orders a whole group.
+    Each of a group's 64 parts first gives twice its expected share and a few rows more, so
+    that no task orders a large group.
     """
     order = F.xxhash64("doc_id")
-    for parts in ((group, F.pmod(order, F.lit(64))), (group,)):
+    for most, parts in ((n // 32 + 8, (group, F.pmod(order, F.lit(64)))), (n, (group,))):
         place = F.row_number().over(Window.partitionBy(*parts).orderBy(order, "doc_id"))
-        rows = rows.withColumn("place", place).where(F.col("place") <= n).drop("place")
+        rows = rows.withColumn("place", place).where(F.col("place") <= most).drop("place")
     return rows
 
 
