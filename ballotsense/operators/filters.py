@@ -101,11 +101,14 @@ def _phrase_literal(rules: Rules) -> Column:
 
 def matched_phrases(text: Column, rules: Rules) -> Column:
     """Array of (rule_id, phrase) structs whose tokens all occur among the text's tokens."""
-    toks = word_tokens(text)
-    hits = F.filter(_phrase_literal(rules),
-                    lambda p: F.forall(p["tokens"], lambda t: F.array_contains(toks, t)))
-    return F.transform(hits, lambda p: F.struct(p["rule_id"].alias("rule_id"),
-                                                p["phrase"].alias("phrase")))
+    def hits(toks: Column) -> Column:
+        found = F.filter(_phrase_literal(rules),
+                         lambda p: F.forall(p["tokens"], lambda t: F.array_contains(toks, t)))
+        return F.transform(found, lambda p: F.struct(p["rule_id"].alias("rule_id"),
+                                                     p["phrase"].alias("phrase")))
+
+    # A lambda's argument is computed once; a plain expression would split the text per phrase.
+    return F.get(F.transform(F.array(word_tokens(text)), hits), F.lit(0))
 
 
 def keyword_matches(posts: DataFrame, rules: Rules) -> DataFrame:

@@ -29,7 +29,7 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 def global_rank(df: DataFrame, key: str, descending: bool = False,
                 rank_col: str = "rank", ranges: int = DEFAULT_RANGES,
                 tie_breaker: str | None = None) -> DataFrame:
-    """Add a 1-based dense position of every row ordered by numeric ``key``.
+    """Add a 1-based dense position (bigint) of every row ordered by numeric ``key``.
 
     ``tie_breaker`` (a column name) orders rows with equal keys; together they must
     form a total order. The result is exact; quantiles only decide how work is split.
@@ -59,5 +59,5 @@ def global_rank(df: DataFrame, key: str, descending: bool = False,
     local = Window.partitionBy("_range").orderBy(*order)
     offset = F.get(F.array(*[F.lit(o) for o in offsets]), F.col("_range"))
     return (bucketed
-            .withColumn(rank_col, (F.row_number().over(local) + offset).cast("int"))
+            .withColumn(rank_col, F.row_number().over(local) + offset.cast("bigint"))
             .drop("_rk", "_range"))
