@@ -5,8 +5,9 @@ of its paragraphs' vectors, each component modulo 2**32. So the order of paragra
 not matter, and inserting or deleting one adds or subtracts its vector. The vector has
 
 * ``DIGEST`` components hashed from the whole paragraph, which tell documents apart;
-* ``LANES`` components in which every run of five words, cut one after the other from the
-  paragraph's start (the last may be shorter), counts 1 or 0 by a bit of its hash. Centred on their expected value, the
+* ``LANES`` components in which every run of five words counts 1 or 0 by a bit of its hash.
+  A run starts at each word that four others follow, so that an inserted word changes only
+  the runs around it; a shorter paragraph is one run. Centred on their expected value, the
   components of two documents correlate as much as they share runs of words, which gives
   their likeness from 0 to 1.
 
@@ -34,7 +35,7 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     ``runs`` counts the document's runs of words.
     """
     words = F.split("paragraph", " ")
-    runs = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(WORDS)),
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - (WORDS - 1), F.lit(1))),
                        lambda i: F.xxhash64(F.slice("words", i, WORDS)))
     hashes = [F.xxhash64(F.lit(k), "paragraph").alias(f"p{k}") for k in range(DIGEST // 2)]
     rows = (texts.select(*keys, F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("paragraph"))

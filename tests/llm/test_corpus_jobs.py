@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ballotsense.llm import (
@@ -122,6 +123,16 @@ def test_fingerprints_ignore_order_and_measure_likeness(spark, sf0001):
     assert np.mean([r.near_edited > r.near_next for r in long]) > 0.98
 
 
+def test_inserted_word_keeps_likeness(spark):
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = spark.createDataFrame([(0, text), (1, f"new {text}"), (2, text.replace("w", "v"))], "k int, text string")
+    found = fingerprints.fingerprints(rows, "k")
+    own, other = found.where("k = 0").alias("a"), found.where("k > 0").alias("b")
+    near = {r.k: r.near for r in own.crossJoin(other).select("b.k", fingerprints.likeness(
+        F.col("a.lanes"), F.col("a.runs"), F.col("b.lanes"), F.col("b.runs")).alias("near")).collect()}
+    assert near[1] > 0.9 and near[2] < 0.5
+
+
 def test_similar_documents_equal_brute_force(spark, no_docs):
     draw = random.Random(2)
     base = [f"w{draw.randrange(10**6)}" for _ in range(120)]
