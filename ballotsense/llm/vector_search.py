@@ -31,8 +31,10 @@ LEAF = 256
 
 
 def whole_components(vector: Column | str, scale: int = 256) -> Column:
-    """floor(scale * x) of each component x, as doubles."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
+    """floor(scale * x) of each component x, as doubles; null where x is null, infinite or NaN."""
+    # floor returns a long, which would turn infinity and NaN into ordinary numbers.
+    return F.transform(vector, lambda x: F.when(
+        F.abs(x.cast("double")) < float("inf"), F.floor(x.cast("double") * scale).cast("double")))
 
 
 class BallTree:

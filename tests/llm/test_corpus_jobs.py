@@ -169,6 +169,14 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_products(spark, df.where("false"), df["vec_id"] == 0).count() == 0
 
 
+def test_vectors_with_infinite_components_take_no_part(spark, tmp_path):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    odd = [(50, [float("inf"), 1.0]), (51, [float("nan"), 1.0]), (52, [1.0, float("-inf")]), (53, [None, 1.0]), (54, None)]
+    spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = vector_search.nearest_embeddings(spark, str(tmp_path)).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(0, i) for i in range(1, 6)]
+
+
 def test_languages_on_held_out_documents(spark, data_root, no_docs):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
