@@ -10,7 +10,8 @@ and position within. Each task reduces a key to its first document; those partia
 then meet, one row per key and task. What comes back is a bitmap of kept lines per
 document, made of 64-bit words; a missing word has no kept line.
 
-Null and empty texts are one empty line. Repeated ``doc_id`` values are not supported.
+Null and empty texts are one empty line. If a document's row is repeated, each of its rows
+keeps the same lines.
 """
 
 from __future__ import annotations
@@ -67,12 +68,15 @@ def kept_lines(text: Column, kept: Column) -> Column:
         F.length(trimmed(line)) < SHORTEST) | (F.getbit(F.get(x["words"], F.floor(i / 64).cast("int")), i % 64) == 1))), F.lit(0))
 
 
-def dedup_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, text, n_lines, n_dropped): every text reduced to the lines that stay."""
-    texts = docs.select("doc_id", "text")
+def dedup_lines(spark: SparkSession, docs: DataFrame, *others: str) -> DataFrame:
+    """(doc_id, others, text, n_lines, n_dropped): every text reduced to the lines that stay.
+
+    ``others`` are columns of ``docs`` that come along.
+    """
+    texts = docs.select("doc_id", "text", *others)
     kept = texts.join(line_bitmaps(spark, texts), "doc_id", "left").select(
-        "doc_id", F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"), kept_lines(F.col("text"), F.col("kept")).alias("lines"))
-    return kept.select("doc_id", F.array_join("lines", "\n").alias("text"), "n_lines",
+        "doc_id", *others, F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"), kept_lines(F.col("text"), F.col("kept")).alias("lines"))
+    return kept.select("doc_id", *others, F.array_join("lines", "\n").alias("text"), "n_lines",
                        (F.col("n_lines") - F.size("lines")).alias("n_dropped"))
 
 

@@ -12,7 +12,8 @@ bounded size. A task returns one row per document (its number of links and a
 representative of those it is tied to), never single pairs.
 
 Words are runs of characters between white space, in lower case. A text of fewer than five
-words is one run. Null counts as empty; texts without words are copies of each other.
+words is one run. Null counts as empty; texts without words are copies of each other. Rows
+that repeat a ``doc_id`` are one document.
 """
 
 from __future__ import annotations
@@ -171,19 +172,20 @@ def _compare(docs: DataFrame, single: DataFrame, depth: int, last_depth: int) ->
              .select("doc_id", "tree", "prefix", "block", F.explode(others).alias("o"))
              .select("doc_id", "tree", "prefix", "block", "o.first", "o.second"))
     wanted = docs.select("doc_id", "text").join(tasks.select("doc_id").distinct(), "doc_id", "left_semi")
-    runs = wanted.mapInArrow(_with_runs, "doc_id long, runs binary").join(single, "doc_id")
+    runs = wanted.mapInArrow(_with_runs, "doc_id long, runs binary").join(single, "doc_id").dropDuplicates(["doc_id"])
     return (tasks.join(runs, "doc_id").groupBy("tree", "prefix", "first", "second")
             .applyInArrow(compared(depth, last_depth), "doc_id long, links long, expected double, tied_to long"))
 
 
 def similar_classes(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """(doc_id, class_id, n_links) of every document.
+    """(doc_id, class_id, n_links) of every document, once each.
 
     ``class_id`` is the smallest id of all documents tied to this one through links;
     ``n_links`` counts the other documents that are similar to it, copies included.
     """
     path = run_dir(spark, "similar_documents")
-    docs.select("doc_id", "text").mapInArrow(_labelled, "doc_id long, same binary, labels binary").write.parquet(f"{path}/labels")
+    (docs.select("doc_id", "text").mapInArrow(_labelled, "doc_id long, same binary, labels binary")
+     .dropDuplicates(["doc_id"]).write.parquet(f"{path}/labels"))
     labelled = spark.read.parquet(f"{path}/labels")
     classes = labelled.groupBy("same").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     (labelled.select("doc_id", "labels").join(classes.select(F.col("first_id").alias("doc_id"), "copies"), "doc_id")

@@ -36,15 +36,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops lines that an earlier document has; ``n_chars`` counts what is left of the text."""
-    texts = line_dedup.dedup_lines(spark, docs).select("doc_id", "text")
-    return (texts.join(docs.select("doc_id", "lang", "source"), "doc_id")
+    return (line_dedup.dedup_lines(spark, docs, "lang", "source")
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones."""
+    """Keeps the document with the smallest id of each group of similar ones, as one row."""
     first = similar_documents.similar_classes(spark, docs).where("doc_id = class_id")
-    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi")
+    return docs.select(*COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ballotsense.llm import (
     block_labels, bpe, fingerprints, languages, library_tokens, line_dedup, packing, quality, similar_documents,
     token_file, vector_search,
@@ -151,6 +152,18 @@ def test_similar_documents_equal_brute_force(spark, no_docs):
     assert similar_documents.similar_classes(spark, no_docs).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(100)) + end for name in "abcd" for end in ("", " end")]
+    rows = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    twice = rows.union(rows)
+    found = sorted(tuple(r) for r in similar_documents.similar_classes(spark, twice).collect())
+    assert found == [(i, i - i % 2, 1) for i in range(8)]
+    assert corpus_pipeline.unrepeated_lines(spark, twice, "").count() == 16
+    left = corpus_pipeline.one_of_each_group(spark, twice, "").collect()
+    assert sorted(r.doc_id for r in left) == [0, 2, 4, 6]
+
+
 def test_vector_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD", 150)
     monkeypatch.setattr(vector_search, "BLOCK", 7)
