@@ -21,8 +21,13 @@ SURE_LANGUAGE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents in a language that occurs among the labelled ones; ``lang`` stays as it was."""
+    """Keeps documents in a language that occurs among the labelled ones; ``lang`` stays as it was.
+
+    If no document is labelled, every text with a letter stays.
+    """
     model = languages.fit_languages(docs)
+    if model is None:
+        return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
     found = languages.predict_languages(spark, docs, model).where(
         (F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") >= SURE_LANGUAGE))
     return docs.select(*COLUMNS).join(found, "doc_id", "left_semi")

@@ -200,6 +200,12 @@ def test_languages_on_held_out_documents(spark, data_root, no_docs):
     assert languages.fit_languages(no_docs.selectExpr("doc_id", "text", "kept AS lang")) is None
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    rows = spark.createDataFrame([(1, "Some words"), (2, "été"), (3, "12 ..."), (4, None)], "doc_id long, text string")
+    docs = rows.selectExpr("*", "string(null) AS lang", "'web' AS source", "length(text) AS n_chars")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, data_root, no_docs):
     folder = os.path.join(data_root, "sf0.01")
     kept = {r.doc_id: r.keep for r in quality.document_quality(spark, folder).collect()}
