@@ -6,15 +6,18 @@ import html
 import re
 from collections.abc import Iterator
 
-#: Comments, elements whose content is not text (to the page's end if never closed), tags.
+#: Comments, drawings that end with their own tag, elements whose content is not text of the
+#: page (to the page's end if never closed), tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"
+    r"|<(script|style|noscript|template|svg|title|iframe|object)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that do not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr br img".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold no block. ``head`` is one of them: its end tag may be missing, and the first text ends it.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 
 
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:

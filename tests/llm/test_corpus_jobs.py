@@ -215,6 +215,12 @@ def test_quality_agrees_with_labels_it_never_saw(spark, data_root, no_docs):
     assert quality.fit_quality(spark, no_docs) is None
 
 
+def test_blocks_after_open_head_and_closed_drawing():
+    page = '<html><head><meta charset=utf-8><title>Not this</title>{}<p>First.<svg class="a/b"/> Same.<p>Last.<svg><text>No</text></svg>'
+    for start in ("<body>", "", "</head><body>"):
+        assert [text for _, text, _ in text_blocks(page.format(start))] == ["First. Same.", "Last."]
+
+
 def test_main_text_of_made_up_pages(spark, data_root):
     page = ('<body><nav><ul><li><a href="/">Home</a></ul></nav><article><h1>A &amp; B</h1><p>First <b>part\n here.<p>Second part of it.'
             '<div class="ad">Buy this now</div></article><div class="comments"><p>Nice one!</p></div><footer>&copy; us</footer>')
