@@ -24,8 +24,9 @@ from ballotsense.session import run_dir
 from ballotsense.sources.tables import read_table
 
 SEQUENCE = 2048
-OPEN_SEQUENCES = 16_384
 PIECES_PER_TASK = 100_000
+#: More than a task has pieces: they come longest first, and every long one waits for short ones.
+OPEN_SEQUENCES = 131_072
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 

@@ -95,6 +95,14 @@ def test_fullest_sequence_closes_first():
     assert [packer.place(n) for n in (7, 6, 8, 3, 2)] == [(0, 0), (1, 0), (2, 0), (1, 6), (2, 8)]
 
 
+def test_long_pieces_wait_for_short_ones():
+    packer, half = packing.BestFit(), packing.PIECES_PER_TASK // 2
+    for length in (1500, packing.SEQUENCE - 1500):
+        for _ in range(half):
+            packer.place(length)
+    assert packer.made == half
+
+
 def test_repeated_lines_stay_in_the_first_document(spark, docs, no_docs):
     key = lambda line: line.strip(line_dedup.WHITE).translate(str.maketrans(line_dedup.UPPER, line_dedup.LOWER))
     first = {}
