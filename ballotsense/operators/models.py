@@ -506,12 +506,13 @@ def svc_objective(docs: DataFrame, coef: dict[str, float], intercept: float) ->
     return f
 
 
-def _local_sgd_epoch(data: DataFrame, w_bc, v: int, alpha: float, t0: float,
-                     epoch: int, seed: int):
+def _local_sgd_sums(data: DataFrame, w_bc, v: int, alpha: float, t0: float,
+                    epoch: int, seed: int) -> DataFrame:
     """One epoch of per-row SGD in every partition, starting from the broadcast model.
 
-    Rows are visited in a seeded-hash order. Each partition returns its final weights
-    and row count; the caller averages them (parallelised SGD with model averaging).
+    Rows are visited in a seeded-hash order. Returns (i, total): for every index, the sum
+    over partitions of final weight times row count, with the number of rows at index
+    ``v + 1``. Zeros are left out.
     """
     def part(batches):
         w0 = w_bc.value
@@ -538,17 +539,24 @@ def _local_sgd_epoch(data: DataFrame, w_bc, v: int, alpha: float, t0: float,
                     vec[idx] += eta * y / scale
                     b += eta * y * 0.01
             rows = len(pdf)
-        out = np.append(vec * scale, b)
-        yield pd.DataFrame({"rows": [rows], "w": [out.tobytes()]})
+        out = np.append(np.append(vec * scale, b) * rows, rows)
+        used = np.flatnonzero(out)
+        yield pd.DataFrame({"i": used, "w": out[used]})
 
     ordered = data.withColumn("_order", F.xxhash64(F.lit(seed), F.lit(epoch), F.col("line_id")))
-    total = np.zeros(v + 1)
-    rows = 0
-    for r in ordered.select("y", "idx", "_order").mapInPandas(
-            part, "rows long, w binary").collect():
-        total += np.frombuffer(r.w, dtype=np.float64) * r.rows
-        rows += r.rows
-    return total / max(rows, 1)
+    parts = ordered.select("y", "idx", "_order").mapInPandas(part, "i long, w double")
+    # Added in order of size, so that the sum does not depend on which partition ends first.
+    total = F.aggregate(F.array_sort(F.collect_list("w")), F.lit(0.0), lambda x, w: x + w)
+    return parts.groupBy("i").agg(total.alias("total"))
+
+
+def _local_sgd_epoch(data: DataFrame, w_bc, v: int, alpha: float, t0: float,
+                     epoch: int, seed: int):
+    """Weights averaged over partitions after one epoch (parallelised SGD with model averaging)."""
+    sums = _local_sgd_sums(data, w_bc, v, alpha, t0, epoch, seed).toArrow()
+    total = np.zeros(v + 2)
+    total[sums.column("i").to_numpy()] = sums.column("total").to_numpy()
+    return total[:-1] / max(total[-1], 1)
 
 
 def fit_sgd_hinge(docs: DataFrame, alpha: float = 1e-4, epochs: int = 5,

@@ -160,3 +160,14 @@ def test_narrow_and_join_scoring_agree(spark, sf001):
         for m in models:
             assert a[f"{m.name}_s0"] == pytest.approx(b[f"{m.name}_s0"], abs=1e-9)
             assert a[f"{m.name}_s1"] == pytest.approx(b[f"{m.name}_s1"], abs=1e-9)
+
+
+def test_sgd_weights_are_summed_before_they_reach_the_driver(spark):
+    rows = [(i, 1.0 if i % 2 else -1.0, [i % 2, 2]) for i in range(60)]
+    data = spark.createDataFrame(rows, "line_id long, y double, idx array<int>").repartition(6)
+    start = spark.sparkContext.broadcast(np.zeros(4))
+    sums = M._local_sgd_sums(data, start, 3, 1e-4, 1000.0, 1, 3).collect()
+    assert len(sums) == len({r.i for r in sums}) <= 5
+    assert {r.i: r.total for r in sums}[4] == 60
+    w = M._local_sgd_epoch(data, start, 3, 1e-4, 1000.0, 1, 3)
+    assert w[0] < 0 < w[1]
