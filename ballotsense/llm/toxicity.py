@@ -31,8 +31,12 @@ EXAMPLES = 20_000
 VOCABULARY = 4096
 #: Standard deviations by which a word's toxic examples must exceed what its frequency leads to expect.
 CLEARLY = 4.0
+#: How much larger the toxic share among its examples must be than among all.
+TELLING = 2.0
 NEAREST = 16
 RANGE = 64
+#: Ranges read before the others are compared with what was found.
+FIRST = 4
 #: Weight of the rate among examples without known words; a cosine of 1 weighs 1.
 BACKGROUND = 0.5
 CALIBRATED_ON = 2000
@@ -72,25 +76,37 @@ class Examples:
         v = (1 + np.log(counts)) * self.idf[words]
         return v / max(np.sqrt((v * v).sum()), 1e-300)
 
+    def read(self, words: np.ndarray, weights: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the examples in ``ranges`` that share a word."""
+        cells = words[:, None] * self.ranges + ranges
+        starts = self.starts[cells].ravel()
+        sizes = self.starts[cells + 1].ravel() - starts
+        postings = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        at = np.repeat(np.tile(np.arange(len(ranges)) * RANGE, len(words)), sizes) + self.example[postings] % RANGE
+        found = np.bincount(at, self.value[postings] * np.repeat(np.repeat(weights, len(ranges)), sizes))
+        hit = np.flatnonzero(found)
+        return ranges[hit // RANGE] * RANGE + hit % RANGE, found[hit]
+
     def nearest(self, words: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a word; ties go to the first places."""
-        places, cosines = np.empty(0, np.int64), np.empty(0)
         if not self.ranges:
-            return places, cosines
+            return np.empty(0, np.int64), np.empty(0)
         weights = self.weights(words, counts)
         bounds = weights @ self.highest[words] * (1 + 1e-9)
-        for r in np.argsort(-bounds, kind="stable"):
-            if bounds[r] <= 0 or len(cosines) == k and bounds[r] < cosines[-1]:
-                break
-            found = np.zeros(RANGE)
-            for word, weight in zip(words, weights):
-                low, high = self.starts[word * self.ranges + r], self.starts[word * self.ranges + r + 1]
-                found[self.example[low:high] - r * RANGE] += weight * self.value[low:high]
-            hit = np.flatnonzero(found)
-            places, cosines = np.append(places, hit + r * RANGE), np.append(cosines, found[hit])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        order = np.argsort(-bounds, kind="stable")
+        order = order[bounds[order] > 0]
+        places, cosines = self.read(words, weights, order[:FIRST])
+        if len(cosines) >= k:
+            least = np.partition(cosines, -k)[-k]
+            order = order[: FIRST + np.count_nonzero(bounds[order[FIRST:]] >= least)]
+        if len(order) > FIRST:
+            more = self.read(words, weights, order[FIRST:])
+            places, cosines = np.append(places, more[0]), np.append(cosines, more[1])
+            if len(cosines) > k:  # keeps all ties with the last
+                near = cosines >= np.partition(cosines, -k)[-k]
+                places, cosines = places[near], cosines[near]
+        best = np.lexsort((places, -cosines))[:k]
+        return places[best], cosines[best]
 
     def vote(self, places: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic votes as log odds."""
@@ -156,7 +172,8 @@ def telling_words(sample: DataFrame) -> list[bytes]:
     excess = (F.col("toxic") - expected) / F.sqrt(expected * (1 - F.col("held") / rows) + 1e-9)
     words = (sample.select("text", "toxic").mapInArrow(run, "word binary, held long, toxic long")
              .groupBy("word").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"))
-             .where(F.col("toxic") >= 3).withColumn("excess", excess).where(F.col("excess") > CLEARLY))
+             .where("toxic >= 3").withColumn("excess", excess)
+             .where((F.col("excess") > CLEARLY) & (F.col("toxic") > TELLING * expected)))
     return [bytes(r["word"]) for r in words.orderBy(F.desc("excess"), "word").limit(VOCABULARY).collect()]
 
 
@@ -187,14 +204,13 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
     idf = np.log((stored.count() + 1) / (holding + 1)) + 1e-6
     examples = count_words(spark, sample, {w: i for i, w in enumerate(vocabulary)}).join(
         chosen, "doc_id").select("doc_id", "toxic", "words", "counts").toArrow().sort_by("doc_id")
-    vectors = [sorted_words(w.values, c.values) for w, c in zip(examples.column("words"), examples.column("counts"))]
+    vectors = vectors_of(*(examples.column(c).combine_chunks() for c in ("words", "counts")))
     model = spark.sparkContext.broadcast(Examples(
         examples.column("doc_id").to_numpy(), examples.column("toxic").to_numpy().astype(float), vectors, idf) if vectors else None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            judged = [model.value.judge(*sorted_words(w.values, c.values)) if model.value else (0.0, [])
-                      for w, c in zip(batch.column("words"), batch.column("counts"))]
+            judged = [model.value.judge(*v) if model.value else (0.0, []) for v in vectors_of(batch.column("words"), batch.column("counts"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([s for s, _ in judged], pa.float64()), pa.array([e for _, e in judged], EVIDENCE)],
                 ["doc_id", "score", "evidence"])
@@ -205,11 +221,14 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
 EVIDENCE = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.bool_())]))
 
 
-def sorted_words(words: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers in ascending order with their counts, so that equal texts are judged alike."""
-    words, counts = words.to_numpy(), counts.to_numpy()
-    order = np.argsort(words)
-    return words[order].astype(np.int64), counts[order]
+def vectors_of(words: pa.ListArray, counts: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(words, counts) of each row; word numbers ascend, so that equal texts are judged alike."""
+    if not len(words):
+        return []
+    sizes = words.value_lengths().to_numpy()
+    word, count = words.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy()
+    order, ends = np.lexsort((word, np.repeat(np.arange(len(sizes)), sizes))), np.cumsum(sizes)[:-1]
+    return list(zip(np.split(word[order], ends), np.split(count[order], ends)))
 
 
 def held_out() -> F.Column:
