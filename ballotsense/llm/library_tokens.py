@@ -73,7 +73,9 @@ class WordMemo(dict):
         else:
             core = word.rstrip(punctuation)
             end = word[len(core) :]
-            if end and core.isalpha() and len(end) <= 4:
+            # Composed and in lower case, a letter may end in a combining mark, which joins the marks after it.
+            if end and len(end) <= 4 and core.isalpha() and (
+                    core.isascii() or not self.lower or unicodedata.normalize("NFC", core).lower().isalpha()):
                 if end not in self.ends:
                     self.ends[end] = self.whole(end)
                 ids = self[core] + self.ends[end]
