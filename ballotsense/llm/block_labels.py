@@ -6,7 +6,7 @@ block is judged as main text or not with the whole page in view.
 
 The labeller learns from pages with known answers: layouts drawn at random from common
 ways to mark articles and what surrounds them, filled with words from a bounded sample
-(``SAMPLE`` pages) of the table at hand.
+(``SAMPLE`` pages, ``LENT`` words each) of the table at hand.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ballotsense.llm.page_blocks import text_blocks
 from ballotsense.sources.tables import read_table
 
-SAMPLE = 200
+SAMPLE, LENT = 200, 500
 TRAINING_PAGES = 800
 PATH, WORDS, OTHER, HIDDEN = 96, 24, 5, 16
 SPLIT_NAMES = re.compile(r"[^a-z0-9]+")
@@ -38,6 +38,8 @@ OTHER_BOXES = ("header", "footer", "aside", 'div class="header"', 'div id="foote
                'div class="ads banner"', 'div class="promo"', 'div class="cookie-notice"', 'div id="consent"', 'div class="newsletter"',
                'div class="related"', 'div class="share"', 'section class="comments"', 'div id="comments"', 'div class="widget"',
                'div class="notice"', 'div class="sponsored"', 'div class="copyright"')
+#: Boxes whose names say nothing; what they hold is told by its place and wording.
+PLAIN_BOXES = ("div", "p", 'div id="bottom"', 'div id="end"', 'div class="row"', 'div class="small"', "center", 'div class="wrap"')
 MENUS = ("nav", 'div class="menu"', 'ul class="nav"', 'div class="breadcrumbs"', 'div id="navigation"', 'div class="tags"')
 
 
@@ -180,8 +182,10 @@ def padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def drawn_page(rng: random.Random, words: list[str]) -> list[tuple[str, bool]]:
     """A made-up page for training, as pieces of HTML and whether each holds main text."""
     def text(low: int, high: int) -> str:
-        start = rng.randrange(len(words))
-        return " ".join((words * 2)[start : start + rng.randint(low, high)]) + rng.choice((".", ".", ".", "", "!", "?"))
+        start, n = rng.randrange(len(words)), rng.randint(low, high)
+        # Now and then one word over and over, as in careless pages.
+        some = [words[start]] * n if rng.random() < 0.03 else (words * 2)[start : start + n]
+        return " ".join(some) + rng.choice((".", ".", ".", "", "!", "?"))
 
     def box(tag: str, inside: list[tuple[str, bool]]) -> list[tuple[str, bool]]:
         return [(f"<{tag}>", False), *inside, (f"</{tag.split()[0]}>", False)]
@@ -198,18 +202,35 @@ def drawn_page(rng: random.Random, words: list[str]) -> list[tuple[str, bool]]:
                   for _ in range(rng.randint(1, 4))]
         return box(rng.choice(OTHER_BOXES), inside)
 
+    def rights() -> list[tuple[str, bool]]:
+        line = f"{rng.choice(('&copy;', '(c)', 'Copyright'))} {rng.randint(1995, 2030)} {text(1, 5)}"
+        return box(rng.choice(PLAIN_BOXES), [(line, False)])
+
+    def group() -> list[tuple[str, bool]]:
+        """A list, table or figure of the article."""
+        kind, n = rng.choice(("ul", "ol", "table", "figure", "dl")), rng.randint(1, 6)
+        if kind == "figure":
+            return box("figure", [(f'<img src="x.png" alt="x"><figcaption>{text(2, 20)}</figcaption>', True)])
+        if kind == "table":
+            return box("table", [(f"<tr><td>{text(1, 6)}</td><td>{text(1, 6)}</td></tr>", True) for _ in range(n)])
+        tag = "dd" if kind == "dl" else "li"
+        return box(kind, [(f"<{tag}>{text(1, 15)}</{tag}>", True) for _ in range(n)])
+
     def part() -> tuple[str, bool]:
         tag = rng.choice(("p",) * 9 + ("h2", "h3", "blockquote", "li", "pre", "div", "td"))
         style = rng.random()
         words_here = text(1, 12) if tag in ("h2", "h3") or rng.random() < 0.25 else text(10, 200)
         return (f"<p><b>{words_here}<br>" if style < 0.1 else f"<{tag}>{words_here}</{tag}>", True)
 
-    inside = [(f"<h1>{text(1, 12)}</h1>", True)] * (rng.random() < 0.8) + [part() for _ in range(rng.randint(1, 14))]
-    if rng.random() < 0.25:
-        at = rng.randint(1, len(inside))
-        inside[at:at] = extra()
+    parts = [[(f"<h1>{text(1, 12)}</h1>", True)]] * (rng.random() < 0.8) + [[part()] for _ in range(rng.randint(1, 14))]
+    for chance, more in ((0.25, extra), (0.3, group), (0.15, group)):
+        if rng.random() < chance:
+            parts.insert(rng.randint(1, len(parts)), more())
+    inside = [piece for pieces in parts for piece in pieces]
     before = [x for _ in range(rng.randint(0, 3)) for x in (menu() if rng.random() < 0.6 else extra())]
     after = [x for _ in range(rng.randint(0, 3)) for x in (menu() if rng.random() < 0.2 else extra())]
+    if rng.random() < 0.25:
+        after += rights()
     page = [*before, *box(rng.choice(ARTICLE_BOXES + ("article",) * 5), inside), *after]
     return box("body", box("div", page) if rng.random() < 0.3 else page)
 
@@ -228,15 +249,27 @@ def fit_labeller(words: list[str]) -> Labeller:
     return model
 
 
+def _lent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Up to ``LENT`` words of each page, evenly spread over its text."""
+    for batch in batches:
+        words = []
+        for page in batch.column("html").to_pylist():
+            own = [w for _, text, _ in text_blocks(page) for w in text.split() if w.isalpha() and len(w) < 40]
+            words.append(" ".join(own[:: -(-len(own) // LENT) or 1]))
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(words, pa.string())], ["page_id", "words"])
+
+
 def extract_main_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every page; null html is an empty page with empty text.
 
-    Other columns are ignored. Nothing is shuffled.
+    A repeated row gets its own result. Other columns are ignored. No page is shuffled.
     """
-    # ``SAMPLE`` short texts give the words of the training pages.
-    sample = (pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE)
-              .select(F.substring("html", 1, 20_000).alias("html")).collect())
-    words = [w for r in sample for _, text, _ in text_blocks(r["html"]) for w in text.split() if w.isalpha()]
+    # ``SAMPLE`` ids, then that many short lists of words.
+    chosen = (pages.where("html IS NOT NULL AND page_id IS NOT NULL").select("page_id").distinct()
+              .orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE))
+    lent = (pages.where("html IS NOT NULL").join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", "html")
+            .mapInArrow(_lent_words, "page_id long, words string").dropDuplicates(["page_id"]).orderBy("page_id").collect())
+    words = [w for r in lent for w in r["words"].split()]
     shared = spark.sparkContext.broadcast(fit_labeller(words or ["text"]))  # about 20,000 weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
