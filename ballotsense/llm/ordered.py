@@ -1,29 +1,36 @@
-"""Work along the order of a unique key without bringing the table into one task."""
+"""Work along the order of a key without bringing the table into one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotsense.session import run_dir
+#: Ranges per shuffle partition, so that partitions holding several ranges even out.
+RANGES = 4
 
 
-def next_keys(spark: SparkSession, keys: DataFrame, key: str) -> DataFrame:
-    """(key, next_key): each key's successor in ascending order; the last one's is the first.
+def key_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` cut into ranges of ``key`` (a whole number): adds ``part`` and ``borrowed``.
 
-    Keys are range-partitioned and written; a window inside each range finds all
-    successors but the last, which is the first key of the next range that has any.
+    Rows of one part lie in one partition. The first key of each part comes a second time, as a
+    borrowed row, with the part before it, and that of the first part with the last one. So,
+    ordered by (borrowed, key), every row's successor stands in its own part. Rows without
+    key are left out.
     """
-    path = run_dir(spark, "key_order")
-    (keys.select(F.col(key).alias("key")).repartitionByRange("key")
-     .withColumn("part", F.spark_partition_id()).write.parquet(path))
-    ranges = spark.read.parquet(path)
-    # One row per range: the only table that a single task orders.
-    starts = ranges.groupBy("part").agg(F.min("key").alias("start"))
-    in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = starts.select("part", F.coalesce(
-        F.lead("start").over(Window.orderBy("part")), F.first("start").over(in_order)).alias("after"))
-    inside = Window.partitionBy("part").orderBy("key")
-    return (ranges.withColumn("next_key", F.lead("key").over(inside))
-            .join(F.broadcast(starts), "part")
-            .select(F.col("key").alias(key), F.coalesce("next_key", "after").alias("next_key")))
+    spark = rows.sparkSession
+    rows = rows.where(F.col(key).isNotNull())
+    n = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select(F.col(key), F.col(key).cast("double").alias("range_key"))
+    cuts = sorted(set(keys.approxQuantile("range_key", [i / n for i in range(1, n)], 0.25 / n))) or [0.0]
+    ranges = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="range_key", outputCol="part")
+    # One number per range.
+    firsts = sorted((r["part"], r["first"]) for r in ranges.transform(keys).groupBy("part").agg(F.min(key).alias("first")).collect())
+    lent = [(first, int(before)) for (_, first), (before, _) in zip(firsts, firsts[-1:] + firsts)]
+    lent = spark.createDataFrame(lent, "lent_key long, to int")
+    own = F.struct(F.col("part").cast("int").alias("part"), F.lit(False).alias("borrowed"))
+    other = F.when(F.col("to").isNotNull(), F.struct(F.col("to").alias("part"), F.lit(True).alias("borrowed")))
+    return (ranges.transform(rows.withColumn("range_key", F.col(key).cast("double")))
+            .join(F.broadcast(lent), F.col(key) == F.col("lent_key"), "left")
+            .select(*rows.columns, F.inline(F.array_compact(F.array(own, other))))
+            .repartition("part"))

@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+import time
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ballotsense.llm import (
-    block_labels, bpe, fingerprints, languages, library_tokens, line_dedup, packing, quality, similar_documents,
+    block_labels, bpe, fingerprints, languages, library_tokens, line_dedup, ordered, packing, quality, similar_documents,
     token_file, vector_search,
 )
 from ballotsense.llm.page_blocks import text_blocks
@@ -117,19 +119,48 @@ def test_repeated_lines_stay_in_the_first_document(spark, docs, no_docs):
     assert line_dedup.dedup_lines(spark, no_docs).count() == 0
 
 
-def test_fingerprints_ignore_order_and_measure_likeness(spark, sf0001):
-    texts = ["alpha beta\ngamma delta", "gamma delta\nalpha beta", "alpha beta\ngamma delta\n", "", None]
+def test_fingerprints_ignore_order_and_can_be_changed(spark):
+    texts = ["alpha beta\ngamma delta", "gamma delta\nalpha beta", "alpha beta\ngamma delta\n", "", None,
+             "gamma delta", "one two three four five six seven", "gamma delta\none two three four five six seven\nalpha beta"]
     found = fingerprints.fingerprints(spark.createDataFrame(list(enumerate(texts)), "k int, text string"), "k")
-    f = {r.k: (r.lanes, r.digest) for r in found.collect()}
+    f = {r.k: r.fingerprint for r in found.collect()}
     assert f[0] == f[1] != f[2] and f[3] == f[4]
-    rows = fingerprints.edited_document_fingerprints(spark, sf0001).collect()
-    texts = sorted((r.doc_id, r.text or "") for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect())
-    by_id = {r.doc_id: r for r in rows}
-    for k, (i, t) in enumerate(texts):
-        edited = t[: len(t) - len(t) // 4] + texts[(k + 1) % len(texts)][1][: len(t) // 4]
-        assert by_id[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    long = [r for r in rows if r.n_chars > 500]
-    assert np.mean([r.near_edited > r.near_next for r in long]) > 0.98
+    changed = spark.createDataFrame([(f[0], f[6], f[7])], "a array<long>, b array<long>, c array<long>").select(
+        fingerprints.added(F.col("a"), F.col("b")).alias("more"), fingerprints.removed(F.col("c"), F.col("b")).alias("less"),
+        fingerprints.from_text(fingerprints.as_text(F.col("c"))).alias("same")).first()
+    assert (changed.more, changed.less, changed.same) == (f[7], f[0], f[7])
+
+
+def edited_texts(texts):
+    """(edited text, next text) by id, as :func:`fingerprints.compare_edited` describes them."""
+    order = sorted(texts)
+    following = {i: texts[j] for i, j in zip(order, order[1:] + order[:1])}
+    return {i: (t[: len(t) - len(t) // 4] + following[i][: len(t) // 4], following[i]) for i, t in texts.items()}
+
+
+def shared_runs(one, other):
+    """Cosine of the counts of runs of five words."""
+    a, b = (Counter(tuple(w[i : i + 5]) for p in t.split("\n") for w in [p.split(" ")] for i in range(max(1, len(w) - 4))) for t in (one, other))
+    return sum(n * b[r] for r, n in a.items()) / (sum(n * n for n in a.values()) * sum(n * n for n in b.values())) ** 0.5
+
+
+@pytest.mark.parametrize("ranges", [1, 5])
+def test_edited_documents(spark, docs, no_docs, sf0001, monkeypatch, ranges):
+    monkeypatch.setattr(ordered, "RANGES", ranges)
+    given = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    for table in (given, docs, docs.union(docs), docs.limit(1)):
+        texts = {r.doc_id: r.text or "" for r in table.collect()}
+        rows = fingerprints.compare_edited(table).collect()
+        assert sorted(r.doc_id for r in rows) == sorted(texts)
+        wanted = edited_texts(texts)
+        for r in rows:
+            edited, following = wanted[r.doc_id]
+            assert (r.n_chars, r.edited_sha256) == (len(texts[r.doc_id]), hashlib.sha256(edited.encode()).hexdigest())
+            assert (r.fingerprint == r.edited_fingerprint) == (sorted(edited.split("\n")) == sorted(texts[r.doc_id].split("\n")))
+            if r.n_chars > 500:
+                assert abs(r.near_edited - shared_runs(texts[r.doc_id], edited)) < 0.4
+                assert abs(r.near_next - shared_runs(texts[r.doc_id], following)) < 0.4
+    assert fingerprints.compare_edited(no_docs).count() == 0
 
 
 def test_inserted_word_keeps_likeness(spark):
@@ -138,7 +169,7 @@ def test_inserted_word_keeps_likeness(spark):
     found = fingerprints.fingerprints(rows, "k")
     own, other = found.where("k = 0").alias("a"), found.where("k > 0").alias("b")
     near = {r.k: r.near for r in own.crossJoin(other).select("b.k", fingerprints.likeness(
-        F.col("a.lanes"), F.col("a.runs"), F.col("b.lanes"), F.col("b.runs")).alias("near")).collect()}
+        F.col("a.fingerprint"), F.col("b.fingerprint")).alias("near")).collect()}
     assert near[1] > 0.9 and near[2] < 0.5
 
 
@@ -187,6 +218,8 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
         order = [i for i in np.lexsort((np.arange(500), -score)) if i != q][:5]
         wanted.update({(q, k + 1): (i, score[i]) for k, i in enumerate(order)})
     assert found == wanted
+    twice = vector_search.top_products(spark, df.union(df), df["vec_id"] % 50 == 0).collect()
+    assert len(twice) == len(wanted) and {(r.query_id, r.rank): (r.vec_id, r.score) for r in twice} == wanted
     assert vector_search.top_products(spark, df.where("false"), df["vec_id"] == 0).count() == 0
 
 
@@ -229,13 +262,45 @@ def test_blocks_after_open_head_and_closed_drawing():
         assert [text for _, text, _ in text_blocks(page.format(start))] == ["First. Same.", "Last."]
 
 
+def test_quotes_count_only_as_values():
+    page = "<p>One <img alt=Mayor's> two's.</p><p title = 'a > b'>Next<!--> x --><script>if (a<b) </scriptx> no</script >end"
+    assert [text for _, text, _ in text_blocks(page)] == ["One two's.", "Next x -->end"]
+
+
+@pytest.mark.parametrize("junk", ["<a ", '<a b="', "<!--", "<svg ", "='", "<script>", "<div>x", "<div></x>", "</", "&amp"])
+def test_broken_pages_take_linear_time(junk):
+    start = time.process_time()
+    assert next(text_blocks("<p>Hello</p>" + junk * (1_000_000 // len(junk))))[1] == "Hello"
+    blocks = sum(1 for _ in text_blocks(junk * (1_000_000 // len(junk))))
+    assert blocks <= 200_000 and time.process_time() - start < 30
+
+
+def test_encoders_equal_the_library_on_random_text():
+    odd = list("abcXYZ iIİıßſΣσςÉé'\"s.,!?-_()0123 \t\n\r\u00a0\u200bͅẞﬁǅº½Ⅷ日한ก\u0307\u095e\U0001F600…’\x00\x0b\x1c\x85")
+    odd += ["<|endoftext|>", "’s", "'ll ", "  ", "İ. ", "BELEDİYESİ. next ", "ΟΔΟΣ"]
+    draw = random.Random(11)
+    texts = ["".join(draw.choice(odd) for _ in range(draw.randint(1, 14))) for _ in range(20_000)]
+    for encoder, name in ((library_tokens.SpacelessEncoder, "word_bpe_49k.json"), (library_tokens.SpacedEncoder, "byte_bpe_50k.json")):
+        path = library_tokens.tokenizer_path(name)
+        encode, library = encoder(library_tokens.tokenizer_json(path)), Tokenizer.from_file(path)
+        for text, wanted in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+            assert np.frombuffer(encode(text), "<u4").tolist() == wanted.ids, ascii(text)
+
+
 def test_main_text_of_made_up_pages(spark, data_root):
     page = ('<body><nav><ul><li><a href="/">Home</a></ul></nav><article><h1>A &amp; B</h1><p>First <b>part\n here.<p>Second part of it.'
             '<div class="ad">Buy this now</div></article><div class="comments"><p>Nice one!</p></div><footer>&copy; us</footer>')
     assert [text for _, text, _ in text_blocks(page)][1:4] == ["A & B", "First part here.", "Second part of it."]
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet")).select("page_id", "url", "html")
-    odd = spark.createDataFrame([(-1, "u", page), (-2, None, None), (-3, "u", ""), (-4, "u", "<p")], table.schema)
+    story = "<body><article><h1>Fair opens</h1><p>The fair opened with music and many visitors came to see it.{}<p>It ends on Sunday with a parade.</article>{}"
+    more = "<ul><li>New roads</li><li>Old bridges</li></ul><figure><img src=a.png alt=Mayor's><figcaption>The mayor at the fair</figcaption></figure>"
+    end = "<div id=bottom>&copy; 2026 Town Paper</div>"
+    odd = spark.createDataFrame([(-1, "u", page), (-2, None, None), (-3, "u", ""), (-4, "u", "<p"), (-5, "u", story.format(more, end)),
+                                 (-6, "u", "<a " * 300_000), (-1, "u", page)], table.schema)
     found = {r.page_id: r for r in block_labels.extract_main_text(spark, table.union(odd)).collect()}
     assert found[-1].text == "A & B First part here. Second part of it."
     assert found[-2].text == found[-3].text == "" and found[-2].n_chars == 0
-    assert len(found) == table.count() + 4
+    assert found[-5].text == ("Fair opens The fair opened with music and many visitors came to see it. New roads Old bridges "
+                              "The mayor at the fair It ends on Sunday with a parade.")
+    assert len(found) == table.count() + 6
+    assert block_labels.extract_main_text(spark, table.where("false")).count() == 0
