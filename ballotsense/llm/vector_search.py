@@ -109,15 +109,15 @@ def _searched(k: int):
         return np.frombuffer(data.as_buffer(), np.float64).reshape(rows, -1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, tree = None, None
+        tree = None
         for batch in batches:
-            for i, at in enumerate(batch.column("shard").to_pylist()):
-                if at != shard:
-                    ids = np.frombuffer(batch.column("ids")[i].as_buffer(), np.int64)
-                    shard, tree = at, BallTree(ids, matrix(batch.column("vectors")[i], len(ids)))
-                query_ids = np.frombuffer(batch.column("query_ids")[i].as_buffer(), np.int64)
-                floor = np.frombuffer(batch.column("floors")[i].as_buffer(), np.float64)
-                scores, found = tree.search(query_ids, matrix(batch.column("queries")[i], len(query_ids)), floor, k)
+            for ids, vectors, floors in zip(*(batch.column(c) for c in ("ids", "vectors", "floors"))):
+                ids = np.frombuffer(ids.as_buffer(), np.int64)
+                if not floors.is_valid:  # a shard, followed by the queries that visit it
+                    tree = BallTree(ids, matrix(vectors, len(ids)))
+                    continue
+                query_ids, floor = ids, np.frombuffer(floors.as_buffer(), np.float64)
+                scores, found = tree.search(query_ids, matrix(vectors, len(query_ids)), floor, k)
                 hit = found >= 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(query_ids, hit.sum(axis=1))), pa.array(found[hit]), pa.array(scores[hit])],
@@ -160,12 +160,14 @@ def top_products(spark: SparkSession, vectors: DataFrame, is_query: Column, k: i
     """(query_id, rank, vec_id, score): the ``k`` best other vectors of every query.
 
     ``vectors`` has vec_id and v (array of whole numbers as doubles). Queries are the rows
-    where ``is_query`` holds.
+    where ``is_query`` holds. If an id is repeated, its smallest vector counts.
     """
     path = run_dir(spark, "vectors")
     numbers = "abs(x) < double('Infinity')"  # neither infinite nor NaN
-    (vectors.select("vec_id", "v", is_query.alias("is_query"), F.size("v").alias("width"))
-     .where(f"v IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND {numbers})").write.parquet(path))
+    (vectors.select("vec_id", "v", is_query.alias("is_query"))
+     .where(f"vec_id IS NOT NULL AND v IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND {numbers})")
+     .groupBy("vec_id").agg(F.min("v").alias("v"), F.max("is_query").alias("is_query"))
+     .withColumn("width", F.size("v")).write.parquet(path))
     stored = spark.read.parquet(path)
     widths = {r["width"]: (r["n"], r["q"]) for r in stored.groupBy("width").agg(
         F.count("*").alias("n"), F.count_if("is_query").alias("q")).collect()}
@@ -186,14 +188,17 @@ def _search_width(spark: SparkSession, stored: DataFrame, n: int, n_queries: int
     spread = lambda parts: F.pmod(F.xxhash64("vec_id"), F.lit(parts))
     grouped = lambda df: df.repartition("part").sortWithinPartitions("part", "vec_id")
     shard = (grouped(stored.select(spread(shards).alias("part"), "vec_id", "v"))
-             .mapInArrow(_bundled(("shard", "ids", "vectors"), False), "shard long, ids binary, vectors binary"))
+             .mapInArrow(_bundled(("shard", "ids", "vectors"), False), "shard long, ids binary, vectors binary")
+             .selectExpr("shard", "-1L AS block", "ids", "vectors", "binary(null) AS floors"))
     queries = stored.where("is_query").select(spread(blocks).alias("part"), "vec_id", "v")
-    block = "block long, query_ids binary, queries binary, floors binary"
+    block = "block long, ids binary, vectors binary, floors binary"
     hits = "query_id long, vec_id long, score double"
 
     def search(queries: DataFrame, where: Column) -> DataFrame:
-        blocks_of = grouped(queries).mapInArrow(_bundled(("block", "query_ids", "queries"), True), block)
-        met = blocks_of.withColumn("shard", where).join(shard, "shard").sortWithinPartitions("shard")
+        blocks_of = grouped(queries).mapInArrow(_bundled(("block", "ids", "vectors"), True), block)
+        # Every shard travels once, ahead of all blocks of queries that visit it.
+        met = (shard.unionByName(blocks_of.withColumn("shard", where)).repartition("shard")
+               .sortWithinPartitions("shard", "block"))
         return met.mapInArrow(_searched(k), hits)
 
     start = queries.withColumn("floor", F.lit(float("-inf")))
