@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .feed import parse_post_time
+
 ENVELOPE_SCHEMA = """struct<statuses: array<string>, users: array<string>,
     ids: array<string>, result: struct<places: array<string>>,
     search_metadata: struct<query: string, completed_in: double, count: bigint,
@@ -29,6 +31,21 @@ def _parsed(pages: DataFrame) -> DataFrame:
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """One row per non-empty entry: page_id, endpoint, position, entry_kind, id,
     place_id, query. Positions count entries before null or ``{}`` ones are skipped."""
+    return page_entries(pages).drop("entry")
+
+
+def fetched_posts(pages: DataFrame) -> DataFrame:
+    """Posts on result pages that have a whole number as id, one row per entry:
+    page_id, position, fetched_at, id, created_at, author_id, lang, text."""
+    m = F.from_json("entry", "created_at STRING, text STRING, lang STRING, user STRUCT<id: BIGINT>")
+    found = page_entries(pages).where("entry_kind = 'status' AND id IS NOT NULL").select("page_id", "position", "id", m.alias("m"))
+    return found.join(pages.select("page_id", "fetched_at"), "page_id").select(
+        "page_id", "position", "fetched_at", "id", parse_post_time(F.col("m.created_at")).alias("created_at"),
+        F.col("m.user.id").alias("author_id"), "m.lang", "m.text")
+
+
+def page_entries(pages: DataFrame) -> DataFrame:
+    """The rows of :func:`flatten_pages` with the entry's own JSON text, ``entry``."""
     p = _parsed(pages)
     entries = F.coalesce(F.col("arr"), F.col("env.statuses"), F.col("env.users"),
                          F.col("env.ids"), F.col("env.result.places"))
@@ -48,7 +65,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
                 F.when(is_int, F.trim(e).cast("bigint"))
                 .when(kind.isin("status", "user"), obj_id.try_cast("bigint")).alias("id"),
                 F.when(kind == "place", obj_id).alias("place_id"),
-                "query"))
+                "query", "entry"))
 
 
 def search_page_metadata(pages: DataFrame) -> DataFrame:

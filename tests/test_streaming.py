@@ -1,15 +1,19 @@
 """Streams equal their batch form however the landing files are batched, and restarts
 add nothing."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ballotsense.operators import filters, posts as P
-from ballotsense.plans import feed_jobs
+from ballotsense.plans import feed_jobs, stream_jobs
 from ballotsense.sources.tables import read_table
 from ballotsense.streaming import jobs as SJ
+from ballotsense.streaming.post_archive import PostArchive
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +122,79 @@ def test_verdict_files_keep_white_space(spark, tmp_path):
     write_verdicts(spark.createDataFrame(
         rows, "target string, line_id bigint, text string, sentiment string, confidence double"), f"{tmp_path}/v")
     assert [r.text for r in read_verdicts(spark, f"{tmp_path}/v").orderBy("line_id").collect()] == texts
+
+
+def _land(spark, folder, number, lines):
+    """One landing file; ``lines`` are (line_id, raw)."""
+    os.makedirs(f"{folder}/feed_lines.parquet", exist_ok=True)
+    table = pa.table({"line_id": [i for i, _ in lines], "received_at": pa.array([dt.datetime(2026, 11, 1)] * len(lines), pa.timestamp("us", "UTC")),
+                      "source_file": ["x"] * len(lines), "raw": [r for _, r in lines]})
+    pq.write_table(table, f"{folder}/feed_lines.parquet/{number}.parquet")
+
+
+def _post(i, author=1, text="from the feed"):
+    return (f'{{"id":{i},"in_reply_to_status_id":null,"text":"{text}","lang":"en","user":{{"id":{author},"screen_name":"u{author}"}},'
+            f'"created_at":"Wed Nov 04 00:24:35 +0000 2026"}}')
+
+
+def _delete(i):
+    return f'{{"delete":{{"status":{{"id":{i},"user_id":1}}}}}}'
+
+
+def test_archive_drops_deleted_posts_in_place(spark, tmp_path):
+    # Made-up feed lines in three landing files.
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, folder, 1, [(i, _post(i)) for i in range(40)] + [(90, _delete(100)), (91, _delete(3))])
+    assert {r.id for r in stream_jobs.apply_deletions_stream(spark, folder, out).collect()} == set(range(40)) - {3}
+    archive = PostArchive(spark, f"{out}/archive")
+    before = archive.posts.versions()
+    _land(spark, folder, 2, [(200, _delete(7)), (201, _delete(12345)), (202, _post(5)), (203, _post(100)), (204, _post(3))])
+    left = {r.id for r in stream_jobs.apply_deletions_stream(spark, folder, out).collect()}
+    assert left == set(range(40)) - {3, 7}
+    after = archive.posts.versions()
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1  # only the bucket of post 7 was written again
+    assert {r.id for r in archive.posts.read(changed).collect()}.isdisjoint({7})
+    assert {r.id for r in stream_jobs.apply_deletions_stream(spark, folder, out).collect()} == left
+    assert archive.posts.versions() == after
+
+
+def test_fetched_posts_fill_gaps_only(spark, tmp_path):
+    # Made-up feed lines and result pages.
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, folder, 1, [(1, _post(1)), (2, _post(2)), (3, _delete(9)), (4, _delete(2))])
+    fetched = lambda i, text: f'{{"id":{i},"text":"{text}","user":{{"id":8}},"lang":"de"}}'
+    pages = [(1, "search", 3, f'{{"statuses":[{fetched(1, "late")},{fetched(5, "new")},{fetched(5, "second")}]}}'),
+             (2, "user_timeline", 1, f'[{fetched(5, "old")},{fetched(6, "only")},{fetched(9, "deleted")},null,{{"id":"x","text":"odd"}}]'),
+             (3, "user_timeline", 3, f'[{fetched(6, "later")},{fetched(2, "deleted")}]'), (4, "users_lookup", 9, '[{"id":5,"screen_name":"a"}]')]
+
+    def write(rows):
+        spark.createDataFrame([(i, e, dt.datetime(2026, 11, d), b) for i, e, d, b in rows],
+                              "page_id long, endpoint string, fetched_at timestamp, body string").write.mode("overwrite").parquet(f"{folder}/result_pages.parquet")
+
+    wanted = {(1, 1, "en", "from the feed", True), (5, 8, "de", "new", False), (6, 8, "de", "later", False)}
+    found = lambda df: {(r.id, r.author_id, r.lang, r.text, r.from_feed) for r in df.collect()}
+    write(pages)
+    assert found(stream_jobs.backfill_posts(spark, folder)) == wanted
+    # Page by page in another order, some twice, with a feed file in between.
+    for some in (pages[2:], pages[1:2], pages[:1], pages[:2]):
+        write(some)
+        last = stream_jobs.backfill_posts(spark, folder, out)
+    assert found(last) == wanted
+    _land(spark, folder, 2, [(10, _post(6)), (11, _delete(5))])
+    assert found(stream_jobs.backfill_posts(spark, folder, out)) == {(1, 1, "en", "from the feed", True), (6, 1, "en", "from the feed", True)}
+
+
+def test_feed_tables_read_new_files_only(spark, tmp_path):
+    # Made-up feed lines.
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, folder, 1, [(1, _post(1)), (2, " "), (3, "{broken"), (4, _delete(1))])
+    counts = lambda df: {r.kind: (r.lines, r.messages) for r in df.collect()}
+    assert counts(stream_jobs.build_feed_tables(spark, folder, out)) == {k: (1, 1) for k in ("status", "keepalive", "malformed", "delete")}
+    _land(spark, folder, 2, [(1, _post(1)), (5, _post(1)), (6, _post(2, author=4))])
+    assert counts(stream_jobs.build_feed_tables(spark, folder, out))["status"] == (3, 2)
+    batches = spark.read.parquet(f"{out}/lines")
+    assert {(r.line_id, r.batch_id) for r in batches.collect()} == {(i, 0) for i in (1, 2, 3, 4)} | {(5, 1), (6, 1)}
+    assert {r.id for r in spark.read.parquet(f"{out}/tables/posts").collect()} == {1, 2}
+    assert {r.user_id for r in spark.read.parquet(f"{out}/tables/users").collect()} == {1, 4}
+    assert {r.line_id for r in spark.read.parquet(f"{out}/quarantine").collect()} == {3}
