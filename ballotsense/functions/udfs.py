@@ -1,21 +1,19 @@
-"""Arrow-batched UDFs for the two per-term computations Spark has no built-in for.
+"""Arrow-batched UDF for Porter stems, which Spark has no built-in for.
 
-Both work on a document's whole token array and memoise per batch, so a repeated term
-is processed once per batch; no shuffle is needed and they also run on streams.
+It works on a document's whole token array and memoises per batch, so a repeated term
+is processed once per batch; no shuffle is needed and it also runs on streams.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from . import murmur, porter
-from .murmur import bucket_of
+from . import porter
 from .porter import stem
 
 try:
@@ -23,13 +21,11 @@ try:
 
     # Ship these helpers inside the UDF payload, so Python workers need no installed copy
     # of this package (a cluster still works when it is also shipped as a py-file).
-    for _module in (murmur, porter, sys.modules[__name__]):
+    for _module in (porter, sys.modules[__name__]):
         cloudpickle.register_pickle_by_value(_module)
 except (ImportError, AttributeError, ValueError):
     pass
 
-NUM_HASH_BUCKETS = 1 << 18
-
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _stem_tokens(tokens: pd.Series) -> pd.Series:
@@ -52,34 +48,3 @@ def _stem_tokens(tokens: pd.Series) -> pd.Series:
 def stem_tokens(tokens: Column) -> Column:
     """Porter stem of every token of an array column."""
     return _stem_tokens(tokens)
-
-
-_BUCKET_COUNTS = T.StructType([
-    T.StructField("buckets", T.ArrayType(T.IntegerType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-])
-
-
-def _bucket_counter(num_buckets: int):
-    @F.pandas_udf(_BUCKET_COUNTS)
-    def bucket_counts(words: pd.Series) -> pd.DataFrame:
-        memo: dict[str, int] = {}
-        buckets, counts = [], []
-        for seq in words:
-            c: Counter = Counter()
-            for w in (seq if seq is not None else []):
-                b = memo.get(w)
-                if b is None:
-                    b = memo[w] = bucket_of(w, num_buckets)
-                c[b] += 1
-            keys = sorted(c)
-            buckets.append(keys)
-            counts.append([c[k] for k in keys])
-        return pd.DataFrame({"buckets": buckets, "counts": counts})
-
-    return bucket_counts
-
-
-def hashed_counts(words: Column, num_buckets: int = NUM_HASH_BUCKETS) -> Column:
-    """Struct of sorted ``buckets`` and their ``counts`` for an array of words."""
-    return _bucket_counter(num_buckets)(words)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ranking import global_rank
@@ -40,6 +40,19 @@ def rejected_labelled_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "shard", "reason", "value"))
 
 
+def write_cleaned(cleaned: DataFrame, path: str) -> None:
+    """Cleaned rows as tab-separated lines of text, id and label, without quoting."""
+    cleaned.select(F.concat_ws("\t", F.regexp_replace("text", "[\t\r\n]", " "), "id", F.col("label").cast("string"))
+                   .alias("value")).write.mode("overwrite").text(path)
+
+
+def reload_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """(text, id, label) from files that :func:`write_cleaned` wrote; nothing is cleaned again."""
+    fields = F.split("value", "\t", -1)
+    return (spark.read.option("lineSep", "\n").text(path).where(F.size(fields) == 3)
+            .select(fields[0].alias("text"), fields[1].alias("id"), fields[2].cast("double").alias("label")))
+
+
 def shard_validation_report(lines: DataFrame) -> DataFrame:
     """Lines per (shard, reason)."""
     return (classify_labelled_lines(lines).groupBy("shard", "reason")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Tokenizer
+from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..functions.udfs import NUM_HASH_BUCKETS, hashed_counts, stem_tokens
+from ..functions.udfs import stem_tokens
 from .ranking import top_k_per_group
 
+NUM_HASH_BUCKETS = 1 << 18
+
 
 def word_tokens(docs: DataFrame, allow_digits: bool = False, in_col: str = "text",
                 out_col: str = "tokens") -> DataFrame:
@@ -69,7 +71,10 @@ def split_words(docs: DataFrame, in_col: str = "text", out_col: str = "words") -
 def with_bucket_counts(docs: DataFrame, words_col: str = "words",
                        num_buckets: int = NUM_HASH_BUCKETS) -> DataFrame:
     """Add ``bc``: sorted hashed buckets of the words and their counts."""
-    return docs.withColumn("bc", hashed_counts(F.col(words_col), num_buckets))
+    hashed = HashingTF(numFeatures=num_buckets, inputCol=words_col, outputCol="_tf").transform(docs)
+    vector = F.unwrap_udt("_tf")
+    return hashed.withColumn("bc", F.struct(
+        vector["indices"].alias("buckets"), vector["values"].cast("array<bigint>").alias("counts"))).drop("_tf")
 
 
 def hashed_term_counts(docs: DataFrame, words_col: str = "words",

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.udfs import NUM_HASH_BUCKETS
 from .evaluation import metrics_from_confusion
+from .features import NUM_HASH_BUCKETS
 
 NEG_INF = float("-inf")
 
@@ -25,12 +25,21 @@ def _safe_log(x: Column) -> Column:
     return F.when(x > 0, F.log(x)).otherwise(F.lit(NEG_INF))
 
 
-def explode_counts(docs: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """(line_id, label, [extra], bucket, count) rows from a ``bc`` struct column."""
+def explode_counts(docs: DataFrame, extra: list[str] | None = None,
+                   weights: DataFrame | None = None) -> DataFrame:
+    """(line_id, label, [extra], bucket, count) rows from a ``bc`` struct column.
+
+    With ``weights`` (bucket, idf; one row per bucket at most), counts are multiplied by the
+    bucket's weight, and buckets without one are left out.
+    """
     keep = ["line_id", "label"] + (extra or [])
-    return docs.select(*keep, F.explode(F.arrays_zip(
+    rows = docs.select(*keep, F.explode(F.arrays_zip(
         F.col("bc.buckets").alias("bucket"), F.col("bc.counts").alias("count"))).alias("e")
     ).select(*keep, "e.bucket", "e.count")
+    if weights is None:
+        return rows
+    return rows.join(F.broadcast(weights.select("bucket", "idf")), "bucket").select(
+        *keep, "bucket", (F.col("count") * F.col("idf")).alias("count")).where("count > 0")
 
 
 @dataclass
@@ -93,13 +102,14 @@ def fold_of(seed: int, folds: int) -> Column:
 
 
 def cross_validate(docs: DataFrame, smoothings: list[float], folds: int = 4, seed: int = 7,
-                   num_buckets: int = NUM_HASH_BUCKETS) -> dict[float, float]:
+                   num_buckets: int = NUM_HASH_BUCKETS,
+                   weights: DataFrame | None = None) -> dict[float, float]:
     """Average held-out weighted F1 per smoothing over ``folds`` disjoint hashed folds.
 
-    ``docs`` has ``line_id``, ``label`` and ``bc``.
+    ``docs`` has ``line_id``, ``label`` and ``bc``; for ``weights`` see :func:`explode_counts`.
     """
     with_fold = docs.withColumn("fold", fold_of(seed, folds))
-    ex = explode_counts(with_fold, ["fold"]).cache()
+    ex = explode_counts(with_fold, ["fold"], weights).cache()
     is0 = F.col("label") == 0.0
     total = ex.groupBy("bucket").agg(
         F.sum(F.when(is0, F.col("count")).otherwise(0)).alias("a0"),

@@ -278,18 +278,27 @@ def cleaned_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_labelled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned English shard rows, written as a tab-separated checkpoint and reloaded."""
+    """Cleaned English shard rows, written as a tab-separated checkpoint and reloaded.
+
+    The checkpoint holds text, id and label; where each row came from is kept beside it.
+    """
     out = session.run_dir(spark, "clean_labelled_shards")
+    write_cleaned_checkpoint(spark, folder, out)
+    key = F.sha2("text", 256).alias("key")
+    reloaded = corpus.reload_cleaned(spark, f"{out}/checkpoint_tsv").distinct().select("text", "id", "label", key)
+    return (spark.read.parquet(f"{out}/origins").join(reloaded, ["key", "id", "label"])
+            .select("line_id", "shard", "id", "label", "raw_text", "text"))
+
+
+def write_cleaned_checkpoint(spark: SparkSession, folder: str, out: str) -> None:
+    """Clean the labelled shards once and write ``out/checkpoint_tsv``, with rejected lines in ``out/quarantine``."""
     lines = read_table(spark, folder, "labelled_lines")
     corpus.rejected_labelled_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    cleaned = cleaned_shards(spark, folder)
-    cleaned.write.mode("overwrite").parquet(f"{out}/cleaned")
-    back = spark.read.parquet(f"{out}/cleaned")
-    # The tab-separated form the scorer reads: text, id, label (no quoting).
-    back.select(F.concat_ws("\t", F.regexp_replace("text", "[\t\r\n]", " "), "id",
-                            F.col("label").cast("string")).alias("value")
-                ).write.mode("overwrite").text(f"{out}/checkpoint_tsv")
-    return back
+    cleaned_shards(spark, folder).write.mode("overwrite").parquet(f"{out}/cleaned")
+    cleaned = spark.read.parquet(f"{out}/cleaned")
+    cleaned.select(F.sha2("text", 256).alias("key"), "line_id", "shard", "id", "label", "raw_text").write.mode(
+        "overwrite").parquet(f"{out}/origins")
+    corpus.write_cleaned(cleaned, f"{out}/checkpoint_tsv")
 
 
 def _hashed_docs(docs: DataFrame) -> DataFrame:
@@ -368,6 +377,39 @@ def held_out_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return pred.select("line_id", "text", "label", "prediction").orderBy("label", "line_id")
 
 
+def compare_idf_weighting(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the hashed naive Bayes gains from inverse document frequencies, on the cleaned checkpoint."""
+    out = session.run_dir(spark, "compare_idf_weighting")
+    write_cleaned_checkpoint(spark, folder, out)
+    return idf_comparison(corpus.reload_cleaned(spark, f"{out}/checkpoint_tsv"))
+
+
+def idf_comparison(cleaned: DataFrame, seed: int = 7) -> DataFrame:
+    """Held-out metrics and chosen smoothing of the model on counts and on counts times IDF.
+
+    ``cleaned`` has text and label. Each (text, label) counts once; 60 percent of them train
+    both models. Document frequencies come from training rows only.
+    """
+    spark = cleaned.sparkSession
+    rows = cleaned.where(F.col("label").isin(0.0, 1.0)).select("text", "label").distinct()
+    keyed = rows.withColumn("line_id", F.xxhash64("text", "label"))
+    part = F.when(corpus.unit_hash(seed, F.col("line_id")) < 0.6, "train").otherwise("test")
+    docs = _hashed_docs(keyed.withColumn("part", part)).select("line_id", "label", "part", "bc").cache()
+    train, test = docs.where("part = 'train'"), docs.where("part = 'test'")
+    weights = features.tf_idf_weights(hashed_nb.explode_counts(train), train.count(), 3).cache()
+    found = []
+    for name, idf in (("counts", None), ("idf", weights)):
+        scores = hashed_nb.cross_validate(train, [0.0, 1.0], folds=4, seed=seed, weights=idf)
+        best = max(scores.items(), key=lambda kv: (kv[1], kv[0]))[0]
+        model = hashed_nb.fit(hashed_nb.explode_counts(train, weights=idf), M.class_sizes(train), best)
+        pred = hashed_nb.predict(model, hashed_nb.explode_counts(test, weights=idf), test.select("line_id", "label"))
+        metrics = evaluation.metrics_from_confusion(evaluation.confusion(pred)) | {"smoothing": best}
+        found += [(name, metric, float(value)) for metric, value in metrics.items()]
+    docs.unpersist()
+    weights.unpersist()
+    return spark.createDataFrame(found, "features string, metric string, value double")
+
+
 # ------------------------------------------------------------------ reference SQL
 # DuckDB statement computing the same rows as vote_verdicts (see text_jobs for the
 # labelled-row parsing it builds on).

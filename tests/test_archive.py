@@ -1,10 +1,12 @@
 """Jobs over the collected archive against plain Python. Posts and times are made up for the tests."""
 
 import datetime as dt
+import math
 import random
 import re
+from collections import Counter
 
-from ballotsense.operators import archive, sessions, threads
+from ballotsense.operators import archive, clusters, reports, sessions, threads
 from ballotsense.plans import archive_jobs, feed_jobs
 from ballotsense.sources import feed
 from ballotsense.sources.tables import read_table
@@ -113,3 +115,60 @@ def test_mentions_between_two_ids(spark):
     users = spark.createDataFrame([(1, "Ann")], "user_id long, screen_name string")
     found = archive.mentions(posts, users, count=3, since_id=2, max_id=7).orderBy("rank").collect()
     assert [r.id for r in found] == [7, 6, 5]
+
+
+def test_share_of_voice_has_zero_rows(spark, sf001):
+    posts = {r.id: r for r in feed_jobs.posts(spark, sf001).collect() if r.created_at}
+    matches = [(r.id, r.phrase) for r in feed_jobs.keyword_matches(spark, sf001).collect() if r.id in posts]
+    phrases = {r.value for r in read_table(spark, sf001, "filter_rules").collect() if r.kind == "track"}
+    days = {posts[i].created_at.date() for i, _ in matches}
+    wanted = {}
+    for day in days:
+        tracked = {i for i, _ in matches if posts[i].created_at.date() == day}
+        for phrase in phrases:
+            own = {i for i, p in matches if p == phrase and i in tracked}
+            reposts = sum(posts[i].retweeted_id is not None for i in own)
+            wanted[day, phrase] = (len(own), len(own) - reposts, reposts, len(tracked), len(own) / len(tracked))
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in archive_jobs.candidate_share_of_voice(spark, sf001).collect()}
+    assert found == wanted
+    assert any(v[0] == 0 for v in wanted.values())
+
+
+def test_drift_against_the_previous_active_day(spark):
+    at = lambda d, h=0: dt.datetime(2026, 11, d, h)
+    posts = [(1, 7, at(1)), (2, 7, at(1, 23)), (3, 7, at(9)), (4, 7, at(10)), (5, 8, at(2)), (6, None, at(2)), (7, 8, None), (8, 8, at(3))]
+    verdicts = [(1, "pos"), (2, "neg"), (3, "pos"), (4, "neg"), (5, "neg"), (6, "pos"), (7, "pos"), (99, "pos")]
+    found = reports.sentiment_drift(spark.createDataFrame(verdicts, "id long, sentiment string"),
+                                    spark.createDataFrame(posts, "id long, author_id long, created_at timestamp"))
+    day = lambda d: dt.date(2026, 11, d)
+    assert sorted(map(tuple, found.collect())) == [
+        (7, day(1), 2, 1, 0.5, None), (7, day(9), 1, 1, 1.0, 0.5), (7, day(10), 1, 0, 0.0, -1.0), (8, day(2), 1, 0, 0.0, None)]
+
+
+def test_topics_lie_nearest_to_their_own_centre(spark):
+    draw = random.Random(4)
+    subjects = [[f"s{t}w{i}" for i in range(12)] for t in range(6)]
+    posts = [(i, " ".join(draw.sample(subjects[i % 6], 6))) for i in range(240)] + [(900, None), (901, "unheard of"), (902, "")]
+    posts += [(1000 + i, posts[i][1]) for i in range(30)]
+    rows = clusters.topic_clusters(spark.createDataFrame(posts, "id long, text string"), k=6).collect()
+    found = {r.id: (r.cluster, r.distance) for r in rows}
+    assert len(rows) == len(posts) and found[900] == found[901] == (None, None)
+    assert all(found[1000 + i] == found[i] for i in range(30))
+    assert {c for c, _ in found.values()} >= set(range(6))
+
+    texts = {i: Counter(t.split()) for i, t in posts if found[i][0] is not None and i != 902}
+    held = Counter(w for c in texts.values() for w in c)
+    vectors = {}
+    for i, c in texts.items():
+        v = {w: n * math.log((len(posts) - 1 + 1) / (held[w] + 1)) for w, n in c.items()}
+        size = math.sqrt(sum(x * x for x in v.values()))
+        vectors[i] = {w: x / size for w, x in v.items()}
+    centres = {}
+    for t in range(6):
+        own = [v for i, v in vectors.items() if found[i][0] == t]
+        centres[t] = {w: sum(v.get(w, 0) for v in own) / len(own) for w in held}
+    far = lambda v, c: math.sqrt(sum((v.get(w, 0) - x) ** 2 for w, x in c.items()))
+    for i, v in vectors.items():
+        cluster, distance = found[i]
+        assert abs(far(v, centres[cluster]) - distance) < 1e-6
+        assert distance <= min(far(v, c) for c in centres.values()) + 1e-6

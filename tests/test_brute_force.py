@@ -2,8 +2,11 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 
-from ballotsense.functions import murmur, porter
+from pyspark.ml.feature import HashingTF
+
+from ballotsense.functions import porter
 from ballotsense.functions.text import TOKEN_TRIM_CHARS
 from ballotsense.plans import text_jobs
 
@@ -54,10 +57,11 @@ def test_term_frequencies_and_top_terms_match_python(spark, sf001):
 
 def test_hashed_counts_match_python(spark, sf001):
     words = {r.line_id: list(r.words) for r in text_jobs.split_words(spark, sf001).collect()}
+    bucket = lru_cache(None)(HashingTF(numFeatures=1 << 18).indexOf)
     expected = {}
     for line_id, ws in words.items():
         for w in ws:
-            key = (line_id, murmur.bucket_of(w, 1 << 18))
+            key = (line_id, bucket(w))
             expected[key] = expected.get(key, 0) + 1
     got = {(r.line_id, r.bucket): r["count"]
            for r in text_jobs.hashed_term_counts(spark, sf001).collect()}

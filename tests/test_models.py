@@ -1,11 +1,13 @@
 """Classifiers: closed forms against brute force, optimality, splits, votes, persistence."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ballotsense import session
 from ballotsense.operators import corpus, features, hashed_nb, models as M
 from ballotsense.plans import model_jobs, text_jobs
 
@@ -171,3 +173,44 @@ def test_sgd_weights_are_summed_before_they_reach_the_driver(spark):
     assert {r.i: r.total for r in sums}[4] == 60
     w = M._local_sgd_epoch(data, start, 3, 1e-4, 1000.0, 1, 3)
     assert w[0] < 0 < w[1]
+
+
+def test_idf_comparison_uses_training_documents_only(spark, sf001):
+    """Both models against plain Python on the cleaned checkpoint."""
+    from pyspark.ml.feature import HashingTF
+
+    out = session.run_dir(spark, "test_idf")
+    model_jobs.write_cleaned_checkpoint(spark, sf001, out)
+    cleaned = corpus.reload_cleaned(spark, f"{out}/checkpoint_tsv")
+    found = {(r.features, r.metric): r.value for r in model_jobs.idf_comparison(cleaned).collect()}
+
+    rows = cleaned.where("label IN (0, 1)").select("text", "label").distinct().withColumn("line_id", F.xxhash64("text", "label"))
+    rows = rows.withColumn("train", corpus.unit_hash(7, F.col("line_id")) < 0.6).collect()
+    bucket = HashingTF(numFeatures=1 << 18).indexOf
+    memo = {}
+    docs = [(Counter(memo.setdefault(w, bucket(w)) for w in r.text.lower().split(" ")), r.label, r.train) for r in rows]
+    train = [(c, y) for c, y, t in docs if t]
+    held = Counter(b for c, _ in train for b in c)
+    idf = {b: math.log((len(train) + 1) / (n + 1)) for b, n in held.items() if n >= 3}
+    for name, weight in (("counts", lambda b: 1.0), ("idf", lambda b: idf.get(b, 0.0))):
+        s = found[name, "smoothing"]
+        total = {y: Counter() for y in (0.0, 1.0)}
+        for c, y in train:
+            for b, n in c.items():
+                total[y][b] += n * weight(b)
+        n_docs = Counter(y for _, y in train)
+
+        def score(c, y):
+            prior = math.log((n_docs[y] + s) / (len(train) + 2 * s))
+            size = sum(total[y].values()) + s * (1 << 18)
+            log = lambda x: math.log(x) if x > 0 else float("-inf")
+            return prior + sum(n * weight(b) * log((total[y][b] + s) / size) for b, n in c.items() if weight(b) > 0)
+
+        right = [(1.0 if score(c, 1.0) > score(c, 0.0) else 0.0) == y for c, y, t in docs if not t]
+        assert abs(sum(right) / len(right) - found[name, "accuracy"]) < 0.01
+
+
+def test_cleaned_shards_come_back_from_the_checkpoint(spark, sf001):
+    wanted = sorted(tuple(r) for r in model_jobs.cleaned_shards(spark, sf001).select(
+        "line_id", "shard", "id", "label", "raw_text", "text").collect())
+    assert sorted(tuple(r) for r in model_jobs.clean_labelled_shards(spark, sf001).collect()) == wanted

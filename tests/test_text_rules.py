@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ballotsense.functions import murmur, porter
+from ballotsense.functions import porter
 from ballotsense.functions import text as T
 from ballotsense.operators import cleaning, corpus, features
 
@@ -27,15 +27,16 @@ def test_porter_examples():
     assert {w: porter.stem(w) for w in PORTER_CASES} == PORTER_CASES
 
 
-def test_murmur_matches_spark_hashing_tf(spark):
-    from pyspark.ml.feature import HashingTF
-
-    words = ["a", "ab", "abc", "abcd", "abcde", "élan", "", "hello world", "greaaat"]
-    df = spark.createDataFrame([(w,) for w in words], "w string").select(
-        F.array("w").alias("ws"), "w")
-    out = HashingTF(inputCol="ws", outputCol="f").transform(df).collect()
-    for row in out:
-        assert list(row.f.indices) == [murmur.bucket_of(row.w, 1 << 18)]
+def test_hashed_buckets_and_counts(spark):
+    # MurmurHash3 (x86, 32 bits, seed 42) of the UTF-8 bytes, modulo 262,144.
+    buckets = {'a': 107107, 'ab': 69191, 'abc': 204392, 'abcd': 58828, 'abcde': 142320, 'élan': 71876, '': 249180, 'hello world': 39929, 'greaaat': 173465}
+    docs = spark.createDataFrame([(i, [w] * (i + 1)) for i, w in enumerate(buckets)] + [(99, []), (100, list(buckets))],
+                                 "line_id long, words array<string>")
+    found = {}
+    for r in features.hashed_term_counts(docs).collect():
+        found.setdefault(r.line_id, {})[r.bucket] = r["count"]
+    wanted = {i: {b: i + 1} for i, b in enumerate(buckets.values())}
+    assert found == wanted | {100: {b: 1 for b in buckets.values()}}
 
 
 def test_word_tokens_cases(spark):
