@@ -7,9 +7,10 @@ weight table ``(term, w0, w1)`` plus two constants, which is how models are save
 several models can be applied in one join and one aggregation.
 
 * Naive Bayes variants are closed-form aggregations over ``(term, label)``.
-* Logistic regression uses Spark ML.
-* The squared-hinge support vector classifier, which Spark ML does not offer, is fitted by
-  L-BFGS on the driver with the loss and gradient computed by a distributed job per step.
+* Logistic regression and the squared-hinge support vector classifier (which Spark ML does
+  not offer) are fitted by L-BFGS, with loss and gradient over all documents computed by a
+  distributed job per step. The optimum of a bounded sample (``FIRST_ROWS``) is where they
+  start, so few such steps are left.
 * The SGD classifier takes subgradient steps on the hinge loss row by row within each
   partition and averages the partitions' weights after every pass.
 """
@@ -18,11 +19,11 @@ from __future__ import annotations
 
 import json
 import math
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,25 +190,6 @@ def informative_features(table: DataFrame, k: int = 15) -> DataFrame:
 
 # ---------------------------------------------------------------- vectorised linear models
 
-@dataclass
-class Vectorised:
-    """Documents as binary sparse vectors over a fixed vocabulary."""
-
-    data: DataFrame  # line_id, label, vec
-    vocabulary: list[str]
-
-
-MAX_VOCABULARY = 1 << 30
-
-
-def vectorise(docs: DataFrame) -> Vectorised:
-    """Binary vectors over the vocabulary of every term in ``docs`` (no cap)."""
-    cv = CountVectorizer(inputCol="features", outputCol="vec", binary=True,
-                         vocabSize=MAX_VOCABULARY, minDF=1.0)
-    model = cv.fit(docs)
-    return Vectorised(model.transform(docs).select("line_id", "label", "vec"), model.vocabulary)
-
-
 def _coef_model(spark: SparkSession, name: str, vocabulary: list[str], coef, intercept: float,
                 settings: dict) -> LinearModel:
     pdf = pd.DataFrame({"term": vocabulary, "w0": 0.0, "w1": np.asarray(coef, dtype=float)})
@@ -224,21 +206,6 @@ def coefficient_table(model: LinearModel) -> DataFrame:
                                 ).unionByName(icpt)
 
 
-def fit_logistic(vec: Vectorised, max_iter: int = 1000, tol: float = 1e-8) -> LinearModel:
-    """L2 logistic regression, penalty |w|^2 / (2N), unpenalised intercept, unscaled."""
-    from pyspark.ml.classification import LogisticRegression
-
-    n = vec.data.count()
-    data = sized_for_passes(vec.data, n).cache()
-    lr = LogisticRegression(featuresCol="vec", labelCol="label", regParam=1.0 / n,
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=tol, family="binomial")
-    m = lr.fit(data)
-    data.unpersist()
-    return _coef_model(vec.data.sparkSession, "logistic", vec.vocabulary,
-                       m.coefficients.toArray(), m.intercept, {"reg": 1.0 / n})
-
-
 MAX_DENSE_PARTIALS = 32_000_000
 
 
@@ -261,8 +228,32 @@ def index_documents(docs: DataFrame, vocab_bc) -> DataFrame:
         lookup, "line_id long, y double, idx array<int>")
 
 
-def _partial_gradients(data: DataFrame, w_bc, loss: str, num_parts: int,
-                       sample: tuple[int, float] | None = None):
+def flat_rows(rows) -> tuple[np.ndarray, np.ndarray]:
+    """Term indices of all documents in one array, and the document of each."""
+    arrays = [np.asarray(a, dtype=np.int64) for a in rows]
+    lens = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=len(arrays))
+    return np.concatenate([np.zeros(0, np.int64), *arrays]), np.repeat(np.arange(len(arrays)), lens)
+
+
+def losses_and_gradients(ws: np.ndarray, idx: np.ndarray, doc: np.ndarray, y: np.ndarray, loss: str):
+    """Summed loss and gradient over some documents, for each row of ``ws`` (intercept last)."""
+    v = ws.shape[1] - 1
+    totals, grads = np.zeros(len(ws)), np.zeros_like(ws)
+    for j, w in enumerate(ws):
+        z = y * (np.bincount(doc, weights=w[idx], minlength=len(y)) + w[v])
+        if loss == "squared_hinge":
+            slack = np.maximum(0.0, 1.0 - z)
+            totals[j] = slack @ slack
+            coef = -2.0 * y * slack
+        else:
+            totals[j] = np.logaddexp(0.0, -z).sum()
+            coef = -y / (1.0 + np.exp(np.minimum(z, 700.0)))
+        grads[j, :v] = np.bincount(idx, weights=coef[doc], minlength=v)
+        grads[j, v] = coef.sum()
+    return totals, grads
+
+
+def _partial_gradients(data: DataFrame, w_bc, loss: str, num_parts: int):
     """One distributed pass over indexed documents: loss sums, gradients, row count.
 
     The broadcast holds one weight vector or a stack of them (one row each, evaluated in
@@ -271,45 +262,19 @@ def _partial_gradients(data: DataFrame, w_bc, loss: str, num_parts: int,
     partials and the driver adds them (one stage, like a tree aggregate); otherwise
     partitions emit only the entries they touched and Spark sums them by index.
     """
-    src = data
-    if sample is not None:
-        seed, fraction = sample
-        scale = 1 << 40
-        src = src.filter(F.pmod(F.xxhash64(F.lit(seed), F.col("line_id")), F.lit(scale))
-                         < F.lit(int(fraction * scale)))
     stacked = np.atleast_2d(w_bc.value)
     k, v = stacked.shape[0], stacked.shape[1] - 1
     dense = num_parts * k * (v + 3) <= MAX_DENSE_PARTIALS
 
     def part(batches):
         ws = np.atleast_2d(w_bc.value)
-        grads = np.zeros((k, v + 1))
-        totals = np.zeros(k)
-        rows = 0
+        grads, totals, rows = np.zeros((k, v + 1)), np.zeros(k), 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            arrays = [np.asarray(a, dtype=np.int64) for a in pdf["idx"]]
-            lens = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=len(arrays))
-            idx = np.concatenate(arrays) if lens.sum() else np.zeros(0, dtype=np.int64)
-            doc = np.repeat(np.arange(len(pdf)), lens)
-            y = pdf["y"].to_numpy()
-            for j in range(k):
-                w = ws[j]
-                margin = np.bincount(doc, weights=w[idx], minlength=len(pdf)) + w[v]
-                z = y * margin
-                if loss == "squared_hinge":
-                    slack = np.maximum(0.0, 1.0 - z)
-                    totals[j] += float(np.sum(slack * slack))
-                    coef = -2.0 * y * slack
-                elif loss == "hinge":
-                    totals[j] += float(np.sum(np.maximum(0.0, 1.0 - z)))
-                    coef = np.where(z < 1.0, -y, 0.0)
-                else:
-                    totals[j] += float(np.sum(np.logaddexp(0.0, -z)))
-                    coef = -y / (1.0 + np.exp(z))
-                grads[j, :v] += np.bincount(idx, weights=coef[doc], minlength=v)
-                grads[j, v] += float(np.sum(coef))
+            more, g = losses_and_gradients(ws, *flat_rows(pdf["idx"]), pdf["y"].to_numpy(), loss)
+            totals += more
+            grads += g
             rows += len(pdf)
         if dense:
             yield pd.DataFrame({"rows": [float(rows)], "totals": [totals.tobytes()],
@@ -327,12 +292,12 @@ def _partial_gradients(data: DataFrame, w_bc, loss: str, num_parts: int,
     totals = np.zeros(k)
     rows = 0.0
     if dense:
-        for r in src.mapInPandas(part, "rows double, totals binary, grad binary").collect():
+        for r in data.mapInPandas(part, "rows double, totals binary, grad binary").collect():
             rows += r.rows
             totals += np.frombuffer(r.totals, dtype=np.float64)
             g += np.frombuffer(r.grad, dtype=np.float64).reshape(k, v + 1)
     else:
-        summed = (src.mapInPandas(part, "j int, idx long, g double")
+        summed = (data.mapInPandas(part, "j int, idx long, g double")
                   .groupBy("j", "idx").agg(F.sum("g").alias("g")).collect())
         for r in summed:
             if r.idx == -1:
@@ -433,7 +398,9 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 500, memory: int = 10,
                 y_hist.pop(0)
         done = abs(f - f_new) <= ftol * max(1.0, abs(f))
         x, f, g = x_new, f_new, g_new
-        if done:
+        if done:  # no better point can be told apart
+            if ftol == 0 and np.max(np.abs(g)) > 10 * gtol:
+                raise RuntimeError(f"stuck at a gradient of {np.max(np.abs(g)):.2g}, above {gtol:.2g}")
             break
     else:
         raise RuntimeError(f"no convergence within {max_iter} steps")
@@ -466,44 +433,83 @@ def sized_for_passes(docs: DataFrame, n: int) -> DataFrame:
     return docs.repartition(max(1, -(-n // ROWS_PER_PASS_PARTITION)))
 
 
-def _indexed(docs: DataFrame):
-    spark = docs.sparkSession
-    vocab = vocabulary_of(docs)
-    vocab_bc = spark.sparkContext.broadcast(pd.Index(vocab))
-    n = docs.count()
-    data = index_documents(sized_for_passes(docs, n), vocab_bc).cache()
-    data.count()
-    return spark, vocab, vocab_bc, data, n, data.rdd.getNumPartitions()
+class IndexedDocs:
+    """Documents as term indices, cached once for all models that read them many times."""
 
+    def __init__(self, docs: DataFrame):
+        self.spark = docs.sparkSession
+        self.vocabulary = vocabulary_of(docs)
+        self.lookup = self.spark.sparkContext.broadcast(pd.Index(self.vocabulary))
+        self.n = docs.count()
+        self.data = index_documents(sized_for_passes(docs, self.n), self.lookup).cache()
+        self.data.count()
+        self.parts = self.data.rdd.getNumPartitions()
 
-def fit_squared_hinge_svc(docs: DataFrame, max_iter: int = 1000,
-                          weight_tol: float = 1e-4) -> LinearModel:
-    """Linear SVC with squared hinge loss and penalty |w|^2 / (2N) (C = 1), by L-BFGS.
+    def close(self) -> None:
+        self.data.unpersist()
+        self.lookup.destroy()
+
+
+@contextmanager
+def indexed(docs: DataFrame | IndexedDocs):
+    """``docs`` indexed for the time of a fit, or as they are if they already were."""
+    if isinstance(docs, IndexedDocs):
+        yield docs
+        return
+    own = IndexedDocs(docs)
+    try:
+        yield own
+    finally:
+        own.close()
+
+
+#: Documents whose optimum is the starting point for all of them.
+FIRST_ROWS = 100_000
+
+
+def _first_optimum(docs: IndexedDocs, loss: str, diag: np.ndarray, max_iter: int, weight_tol: float) -> np.ndarray:
+    """The optimum for about ``FIRST_ROWS`` documents, drawn by a hash of their ids."""
+    scale = 1 << 40
+    drawn = F.pmod(F.xxhash64(F.lit(5), "line_id"), F.lit(scale)) < int(min(1.0, FIRST_ROWS / max(docs.n, 1)) * scale)
+    rows = docs.data.where(drawn).select("y", "idx").toPandas()
+    start = np.zeros(len(docs.vocabulary) + 1)
+    if rows.empty:
+        return start
+    (idx, doc), y, n = flat_rows(rows["idx"]), rows["y"].to_numpy(), len(rows)
+
+    def objective(w):
+        total, g = losses_and_gradients(w[None], idx, doc, y, loss)
+        reg = np.append(w[:-1], 0.0)
+        return total[0] / n + 0.5 * (reg @ reg) / n, (g[0] + reg) / n
+
+    return lbfgs(objective, start, max_iter=10 * max_iter, gtol=0.1 * weight_tol / n, ftol=1e-16, diag=diag)[0]
+
+
+def _fit_smooth(docs: DataFrame | IndexedDocs, name: str, loss: str, max_iter: int, weight_tol: float) -> LinearModel:
+    """Minimise (1/N) * sum of losses + |w|^2 / (2N) over all documents; the intercept is free.
 
     The objective's Hessian is at least I/N, so stopping once every gradient entry is
     below ``weight_tol / N`` bounds the distance to the optimum by about ``weight_tol``.
+    A fit that gets no closer raises an error.
     """
-    spark, vocab, vocab_bc, data, n, parts = _indexed(docs)
-    try:
-        # Hessian diagonal of the squared hinge if every row were active: (2 df + 1) / N.
-        diag = (2.0 * _document_frequencies(data, len(vocab)) + 1.0) / max(n, 1)
-        w, _ = lbfgs(lambda x: _objective(data, x, "squared_hinge", n, spark, parts),
-                     np.zeros(len(vocab) + 1), max_iter=max_iter,
-                     gtol=weight_tol / max(n, 1), ftol=0.0, diag=diag, multi=True)
-    finally:
-        data.unpersist()
-        vocab_bc.destroy()
-    return _coef_model(spark, "linear_svc", vocab, w[:-1], w[-1], {"loss": "squared_hinge"})
+    with indexed(docs) as d:
+        # The Hessian's diagonal if every row counted in full.
+        curvature = {"squared_hinge": 2.0, "logistic": 0.25}[loss]
+        diag = (curvature * _document_frequencies(d.data, len(d.vocabulary)) + 1.0) / max(d.n, 1)
+        start = _first_optimum(d, loss, diag, max_iter, weight_tol)
+        w, _ = lbfgs(lambda x: _objective(d.data, x, loss, d.n, d.spark, d.parts), start, max_iter=max_iter,
+                     gtol=weight_tol / max(d.n, 1), ftol=0.0, diag=diag, multi=True)
+        return _coef_model(d.spark, name, d.vocabulary, w[:-1], w[-1], {"loss": loss})
 
 
-def svc_objective(docs: DataFrame, coef: dict[str, float], intercept: float) -> float:
-    """The squared-hinge objective of given coefficients (for checking optimality)."""
-    spark, vocab, vocab_bc, data, n, parts = _indexed(docs)
-    w = np.array([coef.get(t, 0.0) for t in vocab] + [intercept])
-    f, _ = _objective(data, w, "squared_hinge", n, spark, parts)
-    data.unpersist()
-    vocab_bc.destroy()
-    return f
+def fit_logistic(docs: DataFrame | IndexedDocs, max_iter: int = 1000, weight_tol: float = 1e-4) -> LinearModel:
+    """L2 logistic regression with penalty |w|^2 / (2N) (C = 1), unscaled."""
+    return _fit_smooth(docs, "logistic", "logistic", max_iter, weight_tol)
+
+
+def fit_squared_hinge_svc(docs: DataFrame | IndexedDocs, max_iter: int = 1000, weight_tol: float = 1e-4) -> LinearModel:
+    """Linear SVC with squared hinge loss and penalty |w|^2 / (2N) (C = 1)."""
+    return _fit_smooth(docs, "linear_svc", "squared_hinge", max_iter, weight_tol)
 
 
 def _local_sgd_sums(data: DataFrame, w_bc, v: int, alpha: float, t0: float,
@@ -559,26 +565,22 @@ def _local_sgd_epoch(data: DataFrame, w_bc, v: int, alpha: float, t0: float,
     return total[:-1] / max(total[-1], 1)
 
 
-def fit_sgd_hinge(docs: DataFrame, alpha: float = 1e-4, epochs: int = 5,
+def fit_sgd_hinge(docs: DataFrame | IndexedDocs, alpha: float = 1e-4, epochs: int = 5,
                   seed: int = 3) -> LinearModel:
     """Linear classifier by stochastic gradient descent: hinge loss, L2 penalty
     ``alpha``, intercept. Every row is one update, with step 1 / (alpha (t0 + t)); each
     partition runs an epoch from the current model and the results are averaged."""
-    spark, vocab, vocab_bc, data, n, parts = _indexed(docs)
-    v = len(vocab)
-    w = np.zeros(v + 1)
-    # Initial step about 10 for hinge loss with typical weights of size 1 / sqrt(alpha).
-    t0 = 1.0 / (10.0 * alpha)
-    try:
+    with indexed(docs) as d:
+        v = len(d.vocabulary)
+        w = np.zeros(v + 1)
+        # Initial step about 10 for hinge loss with typical weights of size 1 / sqrt(alpha).
+        t0 = 1.0 / (10.0 * alpha)
         for epoch in range(1, epochs + 1):
-            w_bc = spark.sparkContext.broadcast(w)
-            w = _local_sgd_epoch(data, w_bc, v, alpha, t0, epoch, seed)
+            w_bc = d.spark.sparkContext.broadcast(w)
+            w = _local_sgd_epoch(d.data, w_bc, v, alpha, t0, epoch, seed)
             w_bc.destroy()
-    finally:
-        data.unpersist()
-        vocab_bc.destroy()
-    return _coef_model(spark, "sgd", vocab, w[:-1], w[-1],
-                       {"loss": "hinge", "alpha": alpha, "epochs": epochs})
+        return _coef_model(d.spark, "sgd", d.vocabulary, w[:-1], w[-1],
+                           {"loss": "hinge", "alpha": alpha, "epochs": epochs})
 
 
 # ---------------------------------------------------------------- scoring

@@ -39,7 +39,8 @@ def split_presence(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return (joined.filter(F.col("part") == "train"), joined.filter(F.col("part") == "test"))
 
 
-def fit_model(name: str, docs: DataFrame) -> M.LinearModel:
+def fit_model(name: str, docs: DataFrame, shared: M.IndexedDocs | None = None) -> M.LinearModel:
+    """Fit one classifier; ``shared`` are the same documents, indexed once for several models."""
     if name == "presence_nb":
         return M.presence_nb_model(docs)
     if name == "multinomial_nb":
@@ -47,20 +48,21 @@ def fit_model(name: str, docs: DataFrame) -> M.LinearModel:
     if name == "bernoulli_nb":
         return M.bernoulli_nb_model(docs)
     if name == "logistic":
-        return M.fit_logistic(M.vectorise(docs))
+        return M.fit_logistic(shared or docs)
     if name == "linear_svc":
-        return M.fit_squared_hinge_svc(docs)
+        return M.fit_squared_hinge_svc(shared or docs)
     if name == "sgd":
-        return M.fit_sgd_hinge(docs)
+        return M.fit_sgd_hinge(shared or docs)
     raise ValueError(name)
 
 
 def fit_models(train: DataFrame, names: list[str]) -> list[M.LinearModel]:
-    out = []
+    shared, out = M.IndexedDocs(train), []
     for name in names:
-        m = fit_model(name, train)
+        m = fit_model(name, train, shared)
         m.weights = m.weights.cache()
         out.append(m)
+    shared.close()
     return out
 
 

@@ -77,11 +77,14 @@ def test_hashed_cross_validation_equals_refits(spark, sf001):
         assert cv[s] == pytest.approx(sum(f1s) / 4, abs=1e-12)
 
 
-def test_logistic_and_svc_are_optimal(spark, sf001):
+@pytest.mark.parametrize("first_rows", [100_000, 500])
+def test_logistic_and_svc_are_optimal(spark, sf001, monkeypatch, first_rows):
     docs = text_jobs.presence_docs(spark, sf001).cache()
-    lr = M.fit_logistic(M.vectorise(docs))
+    monkeypatch.setattr(M, "FIRST_ROWS", first_rows)
+    lr = M.fit_logistic(docs)
     svc = M.fit_squared_hinge_svc(docs)
-    spark_, vocab, vocab_bc, data, n, parts = M._indexed(docs)
+    d = M.IndexedDocs(docs)
+    spark_, vocab, data, n, parts = d.spark, d.vocabulary, d.data, d.n, d.parts
     for model, loss in ((lr, "logistic"), (svc, "squared_hinge")):
         coef = {r.term: r.w1 for r in model.weights.collect()}
         w = np.array([coef[t] for t in vocab] + [model.base1])
