@@ -61,9 +61,9 @@ def posts_table(feed_lines: DataFrame) -> DataFrame:
     return full_posts(feed_lines).select(*POST_COLUMNS)
 
 
-def unparsable_status_lines(feed_lines: DataFrame) -> DataFrame:
-    """Status lines whose id is not an integer: the quarantine of ``posts_table``."""
-    return status_rows(feed_lines).filter(F.col("id").isNull()).select(
+def unreadable_ids(parsed: DataFrame) -> DataFrame:
+    """Parsed status lines whose id is not an integer: the quarantine of ``posts_table``."""
+    return parsed.filter(F.col("id").isNull()).select(
         "line_id", F.lit("status id is not an integer").alias("reason"))
 
 

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_dir
+
 DEFAULT_RANGES = 256
 
 
@@ -34,8 +36,12 @@ def global_rank(df: DataFrame, key: str, descending: bool = False,
     ``tie_breaker`` (a column name) orders rows with equal keys; together they must
     form a total order. The result is exact; quantiles only decide how work is split.
     The per-range row counts (at most ``ranges`` numbers) are read back once and turned
-    into a literal array of offsets, indexed by range.
+    into a literal array of offsets, indexed by range. The rows are stored first, since
+    quantiles, counts and ranks each read them.
     """
+    path = run_dir(df.sparkSession, "global_rank")
+    df.write.parquet(path)
+    df = df.sparkSession.read.schema(df.schema).parquet(path)
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(df.select(F.col(key).cast("double").alias("k"))
                       .approxQuantile("k", probs, 0.001)))

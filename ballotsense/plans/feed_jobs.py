@@ -49,8 +49,12 @@ def write_posts_table(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
     Status lines whose id cannot be read go to ``out/quarantine`` with a reason.
     """
-    P.unparsable_status_lines(_feed(spark, folder)).write.parquet(f"{out}/quarantine")
-    posts(spark, folder).write.parquet(f"{out}/posts")
+    # Messages are parsed once; whether an id could be read divides them.
+    rows = P.status_rows(_feed(spark, folder)).select("line_id", *P.POST_COLUMNS, F.col("id").isNotNull().alias("readable"))
+    rows.write.partitionBy("readable").parquet(f"{out}/parsed")
+    parsed = spark.read.schema(rows.schema).parquet(f"{out}/parsed")
+    P.unreadable_ids(parsed.where("NOT readable")).write.parquet(f"{out}/quarantine")
+    P.dedup_posts(parsed.where("readable")).select(*P.POST_COLUMNS).write.parquet(f"{out}/posts")
     return spark.read.parquet(f"{out}/posts")
 
 
