@@ -18,9 +18,18 @@ def _file_name() -> F.Column:
     return F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1))
 
 
-def _line_key() -> F.Column:
-    """A number for each line: repeated lines of one file are different documents."""
-    return F.xxhash64(F.col("_metadata.file_path"), F.monotonically_increasing_id())
+def _lines_with_ids(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """(line_id, file, value): one row per line, equal lines of one file included.
+
+    An id depends on the file, the line and the number of equal lines before it, and so
+    neither on how the file is split nor on when it is read. Equal lines are counted before
+    they are told apart, so a line that fills much of a file is no burden to one task.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"), _file_name().alias("file"), "value")
+    copies = lines.groupBy("path", "file", "value").count()
+    return (copies.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+            .select(F.xxhash64("path", "value", "copy").alias("line_id"), "file", "value"))
 
 
 def read_labelled_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -28,20 +37,14 @@ def read_labelled_files(spark: SparkSession, paths: list[str] | str) -> DataFram
 
     Every line has its own ``line_id``; the shard is the file's base name (spaces kept).
     """
-    df = spark.read.option("lineSep", "\n").text(paths)
-    return df.select(
-        _line_key().alias("line_id"),
-        _file_name().alias("shard"), "value")
+    return _lines_with_ids(spark, paths).withColumnRenamed("file", "shard")
 
 
 def read_class_files(spark: SparkSession, positive: list[str] | str,
                      negative: list[str] | str) -> DataFrame:
     """Positive and negative class files as (line_id, polarity, value)."""
     def one(paths, polarity):
-        df = spark.read.option("lineSep", "\n").text(paths)
-        return df.select(
-            _line_key().alias("line_id"),
-            F.lit(polarity).alias("polarity"), "value")
+        return _lines_with_ids(spark, paths).select("line_id", F.lit(polarity).alias("polarity"), "value")
 
     return one(positive, "pos").unionByName(one(negative, "neg"))
 
@@ -75,9 +78,9 @@ def read_landing_text_stream(spark: SparkSession, path: str,
 
 def _landing_columns(df: DataFrame) -> DataFrame:
     """(line_id, received_at, source_file, raw): the landing time is the file's
-    modification time; a line landed twice in one file is a verbatim copy."""
+    modification time; a line landed twice in one file is a verbatim copy with the same id."""
     out = df.select(
-        _line_key().alias("line_id"),
+        F.xxhash64(F.col("_metadata.file_path"), F.col("value")).alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("value").alias("raw"))

@@ -77,3 +77,24 @@ def test_verdict_csv_round_trip(spark, tmp_path):
         assert text.startswith('"')
         records += list(csv.reader(text.splitlines(keepends=True)))[1:]
     assert sorted((int(r[0]), r[1]) for r in records) == sorted((r[1], r[2]) for r in rows)
+
+
+def test_line_ids_do_not_depend_on_splits(spark, tmp_path):
+    # Made-up lines, some of them equal.
+    lines = [f"text {i % 700}\t{i % 7}\t1" for i in range(3000)]
+    (tmp_path / "a b.tsv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "c.tsv").write_text("\n".join(lines[:50]) + "\n")
+
+    def rows():
+        shards = files.read_labelled_files(spark, str(tmp_path))
+        landed = files.read_landing_text(spark, str(tmp_path))
+        return [sorted(tuple(r) for r in df.collect()) for df in (shards, landed.select("line_id", "source_file", "raw"))]
+
+    before = rows()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert files.read_labelled_files(spark, str(tmp_path)).count() == 3050 and rows() == before
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({r[0] for r in before[0]}) == 3050
+    assert len({r[0] for r in before[1]}) == len(set(lines)) + 50
