@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from ballotsense.operators import archive, clusters, reports, sessions, threads
+from ballotsense.operators import archive, clusters, filters, reports, sessions, threads
 from ballotsense.plans import archive_jobs, feed_jobs
 from ballotsense.sources import feed
 from ballotsense.sources.tables import read_table
@@ -172,3 +172,28 @@ def test_topics_lie_nearest_to_their_own_centre(spark):
         cluster, distance = found[i]
         assert abs(far(v, centres[cluster]) - distance) < 1e-6
         assert distance <= min(far(v, c) for c in centres.values()) + 1e-6
+
+
+def test_mentioned_names_are_looked_up_whole(spark, sf001):
+    posts = {r.id: r.text or "" for r in feed_jobs.posts(spark, sf001).collect()}
+    users = [(r.user_id, (r.screen_name or "").lower()) for r in feed_jobs.users_table(spark, sf001).collect()]
+    counts = Counter(n for t in posts.values() for n in {m.lower() for m in re.findall(r"@([A-Za-z0-9_]+)", t)})
+    found = {r.screen_name: (r.posts, r.user_ids) for r in archive_jobs.mentioned_accounts(spark, sf001).collect()}
+    assert found == {n: (c, sorted(i for i, name in users if name == n)) for n, c in counts.items()}
+
+    some = spark.createDataFrame([(1, "Ann", "A"), (2, "anna", "B"), (3, None, None)], "user_id long, screen_name string, name string")
+    hits = {r.user_id: r.matched_by for r in archive.find_users(some, [3], "anna", names=["ANN"]).collect()}
+    assert hits == {1: ["name"], 2: ["text"], 3: ["id"]}
+
+
+def test_hashtags_against_the_day_before(spark, sf001):
+    at = lambda d: dt.datetime(2026, 11, d, 23)
+    posts = [(1, at(1), ["Vote", "vote", "", None]), (2, at(1), ["VOTE"]), (3, at(2), ["vote", "Vantor"]), (4, at(4), ["vote", "vantor2026"]),
+             (5, None, ["vote"]), (6, at(4), None)]
+    rules = filters.Rules([(1, "#Vantor", ["vantor"]), (2, "debate night", ["debate", "night"])], [], [], [], [], None)
+    table = spark.createDataFrame([(i, a, t, "p") for i, a, t in posts], "id long, created_at timestamp, hashtags array<string>, place_id string")
+    day = lambda d: dt.date(2026, 11, d)
+    assert sorted(map(tuple, archive.rising_hashtags(table, rules).collect())) == [
+        (day(1), "vote", 2, 0, 2), (day(2), "vote", 1, 2, -1), (day(4), "vantor2026", 1, 0, 1), (day(4), "vote", 1, 0, 1)]
+    assert {r.tag for r in archive.hashtag_trends(table.where("id IN (3, 4)"), exclude=["#Vote"]).collect()} == {"vantor", "vantor2026"}
+    assert sum(r.change for r in archive_jobs.rising_hashtags(spark, sf001).where("previous = 0").collect()) > 0
