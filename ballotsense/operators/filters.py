@@ -1,20 +1,18 @@
 """The collecting filter: tracked phrases, followed accounts, boxes, languages, level.
 
-Filter rules are a small parameter table. They are read once (with a size check) and
-inlined into the plan as literals, so matching a post is a per-row expression with no
-join and no shuffle. Loading refuses more than ``MAX_INLINE_RULES`` rules of one kind,
-which keeps the inlined plan bounded.
+Filter rules are parameters of the collector. They are read once and become constants of
+the plan, so matching a post is a per-row expression with no join and no shuffle, in batches
+and in streams. All phrases are one constant, whatever their number; the time that a post takes grows with them.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_RULES = 5000
-
 # Filter levels in increasing order.
 FILTER_LEVELS = ["none", "low", "medium"]
 
@@ -39,10 +37,7 @@ class Rules:
 
 
 def _rule_rows(rules: DataFrame, kind: str) -> list:
-    rows = (rules.filter(F.col("kind") == kind).select("rule_id", "value")
-            .limit(MAX_INLINE_RULES + 1).collect())
-    if len(rows) > MAX_INLINE_RULES:
-        raise ValueError(f"more than {MAX_INLINE_RULES} '{kind}' rules; use the join form")
+    rows = rules.filter(F.col("kind") == kind).select("rule_id", "value").collect()
     return sorted(rows, key=lambda r: r.rule_id)
 
 
@@ -89,14 +84,9 @@ def load_rules(rules: DataFrame) -> Rules:
 
 
 def _phrase_literal(rules: Rules) -> Column:
-    items = [
-        F.struct(F.lit(rid).cast("bigint").alias("rule_id"), F.lit(text).alias("phrase"),
-                 F.array(*[F.lit(t) for t in toks]).cast("array<string>").alias("tokens"))
-        for rid, text, toks in rules.phrases if toks
-    ]
-    if not items:
-        return F.array().cast("array<struct<rule_id:bigint,phrase:string,tokens:array<string>>>")
-    return F.array(*items)
+    items = [{"rule_id": rid, "phrase": text, "tokens": toks} for rid, text, toks in rules.phrases if toks]
+    # Parsed once, when the plan is made.
+    return F.from_json(F.lit(json.dumps(items)), "array<struct<rule_id:bigint,phrase:string,tokens:array<string>>>")
 
 
 def matched_phrases(text: Column, rules: Rules) -> Column:

@@ -75,6 +75,16 @@ def test_keyword_rule_cases(spark):
     assert got == {(0, 1), (1, 1), (2, 1), (5, 2)}
 
 
+def test_thousands_of_phrases(spark):
+    # Made-up phrases; one holds quotes and a backslash.
+    table = spark.createDataFrame([(i, "track", f'word{i} "x\\' if i == 9 else f"word{i} x") for i in range(6000)]
+                                  + [(7000 + i, "follow", str(i)) for i in range(6000)], "rule_id long, kind string, value string")
+    rules = filters.load_rules(table)
+    posts = spark.createDataFrame([(1, "x WORD9 word5999"), (2, "word7"), (3, None)], "id long, text string")
+    found = {(r.id, r.rule_id, r.phrase) for r in filters.keyword_matches(posts, rules).collect()}
+    assert found == {(1, 9, 'word9 "x\\'), (1, 5999, "word5999 x")} and len(rules.follow) == 6000
+
+
 def test_posts_table_one_row_per_id(spark, sf001):
     p = feed_jobs.posts_table(spark, sf001)
     assert p.count() == p.select("id").distinct().count()
