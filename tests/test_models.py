@@ -217,3 +217,22 @@ def test_cleaned_shards_come_back_from_the_checkpoint(spark, sf001):
     wanted = sorted(tuple(r) for r in model_jobs.cleaned_shards(spark, sf001).select(
         "line_id", "shard", "id", "label", "raw_text", "text").collect())
     assert sorted(tuple(r) for r in model_jobs.clean_labelled_shards(spark, sf001).collect()) == wanted
+
+
+def test_solver_reaches_optimum_below_rounding_of_values():
+    scale, goal = np.array([1.0, 10.0, 1000.0]), np.array([1.0, -2.0, 3.0])
+
+    def fun(x):  # near the goal all values round to 1e6
+        return 1e6 + 0.5 * float(scale @ (x - goal) ** 2), scale * (x - goal)
+
+    found = M.lbfgs(fun, np.zeros(3), lambda x, g: g / 300.0, gtol=1e-9)
+    assert np.max(np.abs(scale * (found - goal))) <= 1e-9
+
+
+def test_gradient_is_one_sum_for_any_number_of_partitions(spark):
+    rows = [(i, 1.0 if i % 3 else -1.0, [i % 5, 5 + i % 2]) for i in range(60)]
+    data = spark.createDataFrame(rows, "line_id long, y double, idx array<int>").repartition(8)
+    w = spark.sparkContext.broadcast(np.linspace(-1, 1, 8))
+    few, many = (M._partial_gradients(data, w, "logistic", n) for n in (1, 8))
+    assert few[0] == pytest.approx(many[0]) and few[2] == many[2] == 60
+    assert few[1] == pytest.approx(many[1])
