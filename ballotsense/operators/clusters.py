@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,23 @@ MOST_PASSES = 500
 STARTS = 5
 
 
+def weighted_buckets_only(weighed: DataFrame, idf: np.ndarray) -> DataFrame:
+    """(id, weighed) with only the buckets whose weight is not 0, renumbered in their order.
+
+    Distances stay the same, but cluster centres, which every pass of k-means sends around as
+    dense vectors, are only as long as the vocabulary.
+    """
+    used = np.flatnonzero(idf)
+    size = max(len(used), 1)
+
+    @F.udf(VectorUDT())
+    def narrow(v):
+        kept = idf[v.indices] != 0
+        return SparseVector(size, np.searchsorted(used, v.indices[kept]), v.values[kept])
+
+    return weighed.select("id", narrow("weighed").alias("weighed"))
+
+
 def topic_clusters(posts: DataFrame, k: int = 10, min_doc_freq: int = 3) -> DataFrame:
     """(id, cluster, distance) of every row of (id, text).
 
@@ -31,7 +50,8 @@ def topic_clusters(posts: DataFrame, k: int = 10, min_doc_freq: int = 3) -> Data
     counts = spark.read.parquet(f"{path}/counts")
     if counts.isEmpty():
         return posts.select("id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
-    weighed = IDF(inputCol="counts", outputCol="weighed", minDocFreq=min_doc_freq).fit(counts).transform(counts)
+    idf = IDF(inputCol="counts", outputCol="weighed", minDocFreq=min_doc_freq).fit(counts)
+    weighed = weighted_buckets_only(idf.transform(counts), idf.idf.toArray())
     unit = Normalizer(inputCol="weighed", outputCol="features").transform(weighed).select("id", "features")
     vectors = unit.where(F.exists(F.unwrap_udt("features")["values"], lambda x: x > 0)).persist()
     distinct = vectors.select(F.unwrap_udt("features").alias("v")).distinct().limit(k).count()

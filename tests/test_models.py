@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotsense import session
-from ballotsense.operators import corpus, features, hashed_nb, models as M
+from ballotsense.operators import clusters, corpus, features, hashed_nb, models as M
 from ballotsense.plans import model_jobs, text_jobs
 
 
@@ -236,3 +236,12 @@ def test_gradient_is_one_sum_for_any_number_of_partitions(spark):
     few, many = (M._partial_gradients(data, w, "logistic", n) for n in (1, 8))
     assert few[0] == pytest.approx(many[0]) and few[2] == many[2] == 60
     assert few[1] == pytest.approx(many[1])
+
+
+def test_cluster_vectors_are_as_long_as_the_vocabulary(spark):
+    from pyspark.ml.linalg import Vectors
+
+    idf = np.zeros(1000)
+    idf[[3, 70, 900]] = 1.0, 2.0, 3.0
+    rows = spark.createDataFrame([(1, Vectors.sparse(1000, [3, 5, 900], [1.0, 0.0, 6.0]))], ["id", "weighed"])
+    assert clusters.weighted_buckets_only(rows, idf).first().weighed == Vectors.sparse(3, [0, 2], [1.0, 6.0])
