@@ -245,3 +245,15 @@ def test_cluster_vectors_are_as_long_as_the_vocabulary(spark):
     idf[[3, 70, 900]] = 1.0, 2.0, 3.0
     rows = spark.createDataFrame([(1, Vectors.sparse(1000, [3, 5, 900], [1.0, 0.0, 6.0]))], ["id", "weighed"])
     assert clusters.weighted_buckets_only(rows, idf).first().weighed == Vectors.sparse(3, [0, 2], [1.0, 6.0])
+
+
+def test_svc_of_more_documents_than_the_sample_needs_few_steps(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    rows = []
+    for _ in range(4000):
+        terms = np.unique((400 * rng.random(12) ** 3).astype(int))
+        rows.append(([f"t{t}" for t in terms], float((terms % 2).mean() + rng.normal(0, 0.2) > 0.5)))
+    monkeypatch.setattr(M, "FIRST_ROWS", 400)
+    model = M.fit_squared_hinge_svc(_docs(spark, rows), max_iter=30)
+    coef = {r.term: r.w1 for r in model.weights.collect()}
+    assert coef["t1"] > 0 > coef["t0"]
