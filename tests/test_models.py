@@ -257,3 +257,18 @@ def test_svc_of_more_documents_than_the_sample_needs_few_steps(spark, monkeypatc
     model = M.fit_squared_hinge_svc(_docs(spark, rows), max_iter=30)
     coef = {r.term: r.w1 for r in model.weights.collect()}
     assert coef["t1"] > 0 > coef["t0"]
+
+
+def test_svc_of_often_repeated_documents_needs_few_steps(spark):
+    """Copies leave the penalty little weight, so that the loss is almost flat in many directions."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for _ in range(600):
+        terms = np.unique((400 * rng.random(12) ** 2).astype(int))
+        rows.append(([f"t{t}" for t in terms], float((terms % 2).mean() + rng.normal(0, 0.2) > 0.5)))
+    docs = _docs(spark, rows * 20)
+    model = M.fit_squared_hinge_svc(docs, max_iter=40)
+    coef = {r.term: r.w1 for r in model.weights.collect()}
+    d = M.IndexedDocs(docs)
+    w = np.array([coef[t] for t in d.vocabulary] + [model.base1])
+    assert np.max(np.abs(M._objective(d.data, w, "squared_hinge", d.n, spark, d.parts)[1])) <= 1.01e-4 / d.n
