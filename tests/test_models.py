@@ -238,6 +238,16 @@ def test_gradient_is_one_sum_for_any_number_of_partitions(spark):
     assert few[1] == pytest.approx(many[1])
 
 
+def test_passes_read_a_row_for_each_batch_of_documents(spark):
+    docs = _docs(spark, [([f"t{i % 5}", f"u{i % 2}"], float(i % 3 > 0)) for i in range(60)] + [([], 1.0)])
+    d = M.IndexedDocs(docs)
+    assert d.data.count() <= d.parts and d.rows.count() == 61
+    w = spark.sparkContext.broadcast(np.linspace(-1, 1, len(d.vocabulary) + 1))
+    by_batch, by_row = (M._partial_gradients(data, w, "logistic", 1) for data in (d.data, d.rows))
+    assert by_batch[0] == pytest.approx(by_row[0]) and by_batch[2] == by_row[2] == 61
+    assert by_batch[1] == pytest.approx(by_row[1])
+
+
 def test_cluster_vectors_are_as_long_as_the_vocabulary(spark):
     from pyspark.ml.linalg import Vectors
 
